@@ -102,21 +102,28 @@ DATE_PARTITION = "event_date"
 
 
 def with_date_partition(df: DataFrame, time_col: str) -> DataFrame:
-    return df.withColumn(DATE_PARTITION, F.date_from_unix_date(day_number(time_col).cast("int")))
+    """Add the UTC date partition column and cluster rows by (date, time).
+
+    Range partitioning sends each writer task a contiguous run of dates, so a
+    date-partitioned write makes a few files per date instead of one per task
+    and date; a date with many rows still spreads over several tasks.
+    """
+    dated = df.withColumn(DATE_PARTITION, F.date_from_unix_date(day_number(time_col).cast("int")))
+    return dated.repartitionByRange(DATE_PARTITION, time_col)
 
 
 def publish_feature_table(spark: SparkSession, root: str, table: FeatureTable, df: DataFrame) -> DataFrame:
-    """Write ``df`` as a new version, check its key is never NULL, publish it,
-    and return the stored rows (without the partition column)."""
+    """Write ``df`` as a new date-partitioned version, checking while writing
+    that its key is never NULL, and publish it only if the check passes."""
     store = sinks.VersionedTable(spark, f"{root}/{table.name}")
-    version, ok = store.write(
+    _version, checks = store.write(
         with_date_partition(df, table.time_col),
-        check=lambda written: sinks.null_count(written, table.key) == 0,
+        zero_checks={"null_keys": F.count_if(F.col(table.key).isNull())},
         partition_by=[DATE_PARTITION],
     )
-    if not ok:
-        raise ValueError(f"{table.name}: NULL values in key column {table.key}; not published")
-    return spark.read.parquet(store.version_path(version)).drop(DATE_PARTITION)
+    if checks["null_keys"]:
+        raise ValueError(f"{table.name}: {checks['null_keys']} NULL keys in {table.key}; not published")
+    return df
 
 
 def feature_table_job(name: str) -> Callable[[SparkSession, str], DataFrame]:

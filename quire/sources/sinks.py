@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,22 +82,28 @@ class VersionedTable:
     def write(
         self,
         df: DataFrame,
-        check: Callable[[DataFrame], bool] | None = None,
+        zero_checks: dict[str, Column] | None = None,
         partition_by: Sequence[str] | None = None,
-    ) -> tuple[str, bool]:
-        """Write ``df`` as a new version; publish it if ``check`` passes.
+    ) -> tuple[str, dict[str, int]]:
+        """Write ``df`` as a new version and publish it if every check is 0.
 
-        ``check`` receives the written version read back, so it costs a scan of
-        stored columns instead of a recomputation. Returns (version, published).
+        ``zero_checks`` are aggregate expressions (such as a NULL count) that
+        are observed while the rows are written, so checking costs no extra
+        pass. Returns the version and the observed values; the pointer moves
+        only when all of them are 0.
         """
         version = uuid.uuid4().hex
         path = self.version_path(version)
-        write_parquet(df, path, partition_by=partition_by)
-        written = self.spark.read.parquet(path)
-        ok = check(written) if check is not None else True
-        if ok:
+        observed = df
+        observation = None
+        if zero_checks:
+            observation = Observation(f"checks_{version}")
+            observed = df.observe(observation, *[e.alias(n) for n, e in zero_checks.items()])
+        write_parquet(observed, path, partition_by=partition_by)
+        values = dict(observation.get) if observation is not None else {}
+        if all(v == 0 for v in values.values()):
             self.publish(version)
-        return version, ok
+        return version, values
 
     def publish(self, version: str) -> None:
         pointer = self.spark.createDataFrame([(version,)], "version string")
