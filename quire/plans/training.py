@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.functions.columns import MICROS_PER_DAY
+from quire.functions.columns import MICROS_PER_DAY, trimmed_whole_number
 from quire.operators.asof import AsOfSource, asof_join
 from quire.plans import cleaning, feature_tables as ft
 from quire.plans.inputs import SourceFrames
@@ -121,6 +121,25 @@ def training_set(src: SourceFrames, set_name: str, spine: DataFrame | None = Non
     return out.select(*spine.columns, *feature_columns(set_name))
 
 
+def request_spine(requests: DataFrame) -> DataFrame:
+    """Lookup requests as a spine: reader id read from the trimmed text."""
+    return requests.select("request_id", trimmed_whole_number("user_id").alias("user_id"), "isbn", "requested_at")
+
+
+def point_in_time_features(src: SourceFrames, requests: DataFrame, set_name: str = "model_v4") -> DataFrame:
+    """Every request with the set's features as of its requested time: what a
+    training-time retrieval returns for the request, unlike the latest values."""
+    spine = request_spine(requests)
+    views = [FEATURE_VIEWS[v] for v in FEATURE_SETS[set_name]]
+    out = attach_views(spine, "requested_at", views, src)
+    return out.select(*spine.columns, *feature_columns(set_name))
+
+
+def requests_point_in_time_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = SourceFrames(spark, data_dir)
+    return point_in_time_features(src, src.lookup_requests)
+
+
 def rating_feature_frame(ratings: DataFrame, clean_books: DataFrame, clean_users: DataFrame) -> DataFrame:
     """Every rating with its book's and reader's attributes; misses give NULLs."""
     books = clean_books.select("isbn", "category", "language", "book_author", "publisher")
@@ -174,19 +193,20 @@ _VIEW_SQL = {
 }
 
 
-def training_set_sql(set_name: str, strict: bool = False) -> str:
+def training_set_sql(set_name: str, strict: bool = False,
+                     spine: str = "SELECT user_id, isbn, rating_timestamp, rating FROM ratings",
+                     time_col: str = "rating_timestamp") -> str:
     """DuckDB ``ASOF LEFT JOIN`` form of a training set (an independent check)."""
     joins, cols = [], []
     for i, name in enumerate(FEATURE_SETS[set_name]):
         v = FEATURE_VIEWS[name]
         op = ">" if strict and v.rating_derived else ">="
         joins.append(f"ASOF LEFT JOIN ({_VIEW_SQL[name]}) v{i} "
-                     f"ON s.{v.key} = v{i}.{v.key} AND s.rating_timestamp {op} v{i}.f")
+                     f"ON s.{v.key} = v{i}.{v.key} AND s.{time_col} {op} v{i}.f")
         for c in v.feature_names:
-            cols.append(f"CASE WHEN v{i}.f >= s.rating_timestamp - INTERVAL {v.ttl_days} DAY "
+            cols.append(f"CASE WHEN v{i}.f >= s.{time_col} - INTERVAL {v.ttl_days} DAY "
                         f"THEN v{i}.{c} END AS {c}")
-    return (f"SELECT s.user_id, s.isbn, s.rating_timestamp, s.rating, {', '.join(cols)} "
-            f"FROM ratings s {' '.join(joins)}")
+    return f"SELECT s.*, {', '.join(cols)} FROM ({spine}) s {' '.join(joins)}"
 
 
 TRAINING_SET_MODEL_V1_SQL = training_set_sql("model_v1")
@@ -202,3 +222,10 @@ FROM ratings r
 LEFT JOIN ({cleaning.CLEAN_BOOKS_SQL}) b ON r.isbn = b.isbn
 LEFT JOIN ({cleaning.CLEAN_USERS_SQL}) u ON r.user_id = u.user_id
 """
+
+REQUESTS_POINT_IN_TIME_FEATURES_SQL = training_set_sql(
+    "model_v4",
+    spine="SELECT request_id, TRY_CAST(CASE WHEN regexp_matches(trim(user_id), '^[+-]?[0-9]+$') "
+          "THEN trim(user_id) END AS BIGINT) AS user_id, isbn, requested_at FROM lookup_requests",
+    time_col="requested_at",
+)

@@ -50,3 +50,8 @@ def test_training_sets_match_asof_sql(spark, odd, set_name, strict, sql):
 
 def test_rating_feature_frame(spark, odd):
     assert_same(training.rating_feature_frame_job(spark, odd), odd, training.RATING_FEATURE_FRAME_SQL)
+
+
+def test_requests_point_in_time_features(spark, odd):
+    assert_same(training.requests_point_in_time_features_job(spark, odd), odd,
+                training.REQUESTS_POINT_IN_TIME_FEATURES_SQL)
