@@ -48,56 +48,63 @@ def trailing_count_mean(
     counted. ``keys`` may be empty (one global frame) and NULL keys form one
     group. ``bucket_micros=None`` sweeps each key in one partition.
     """
+    return trailing_windows(events, keys, time_col, value_col, [(span_micros, count_col, mean_col)],
+                            bucket_micros)
+
+
+def trailing_windows(
+    events: DataFrame,
+    keys: Sequence[str],
+    time_col: str,
+    value_col: str,
+    windows: Sequence[tuple[int, str, str]],
+    bucket_micros: int | None = MICROS_PER_DAY,
+) -> DataFrame:
+    """Like :func:`trailing_count_mean` for several frame lengths at once:
+    ``windows`` lists ``(span_micros, count_col, mean_col)``. All lengths share
+    one sweep (one shuffle); each adds its own exit rows and running sums."""
     keys = list(keys)
     value_type = events.schema[value_col].dataType
     integral = isinstance(value_type, (T.ByteType, T.ShortType, T.IntegerType, T.LongType))
     sum_type = "long" if integral else "double"
+    n_cols = [f"{_W}{i}" for i in range(len(windows))]
+    s_cols = [f"{_S}{i}" for i in range(len(windows))]
 
     v = F.col(value_col)
-    base = events.where(F.col(time_col).isNotNull()).withColumns(
-        {
-            _T: micros(time_col),
-            _W: F.when(v.isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long"),
-            _S: F.coalesce(v.cast(sum_type), F.lit(0).cast(sum_type)),
-        }
-    )
-    entries = base.withColumn(_DATA, F.lit(True))
-    exits = base.select(
-        *keys,
-        (F.col(_T) + F.lit(span_micros + 1)).alias(_T),
-        (-F.col(_W)).alias(_W),
-        (-F.col(_S)).alias(_S),
-        F.lit(False).alias(_DATA),
-    )
-    sweep = entries.unionByName(exits, allowMissingColumns=True)
+    weight = F.when(v.isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long")
+    amount = F.coalesce(v.cast(sum_type), F.lit(0).cast(sum_type))
+    base = events.where(F.col(time_col).isNotNull()).withColumns({_T: micros(time_col), _W: weight, _S: amount})
+    entries = base.withColumns({**{c: F.col(_W) for c in n_cols}, **{c: F.col(_S) for c in s_cols},
+                                _DATA: F.lit(True)}).drop(_W, _S)
+    sweep = entries
+    for i, (span, _count, _mean) in enumerate(windows):
+        zeros = {c: F.lit(0).cast("long") for c in n_cols} | {c: F.lit(0).cast(sum_type) for c in s_cols}
+        zeros[n_cols[i]] = -F.col(_W)
+        zeros[s_cols[i]] = -F.col(_S)
+        exits = base.select(*keys, (F.col(_T) + F.lit(span + 1)).alias(_T),
+                            *[e.alias(c) for c, e in zeros.items()], F.lit(False).alias(_DATA))
+        sweep = sweep.unionByName(exits, allowMissingColumns=True)
+    weights = n_cols + s_cols
 
     if bucket_micros is None:
         part = keys
     else:
         sweep = sweep.withColumn(_B, floor_div(_T, bucket_micros))
         part = keys + [_B]
-        totals = sweep.groupBy(*part).agg(F.sum(_W).alias(_W), F.sum(_S).alias(_S))
+        totals = sweep.groupBy(*part).agg(*[F.sum(c).alias(c) for c in weights])
         earlier = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
         seeds = (
-            totals.select(
-                *part,
-                F.sum(_W).over(earlier).alias(_W),
-                F.sum(_S).over(earlier).alias(_S),
-            )
-            .where(F.col(_W).isNotNull())
+            totals.select(*part, *[F.sum(c).over(earlier).alias(c) for c in weights])
+            .where(F.col(n_cols[0]).isNotNull())
             .withColumns({_T: F.col(_B) * F.lit(bucket_micros) - F.lit(1), _DATA: F.lit(False)})
         )
         sweep = sweep.unionByName(seeds, allowMissingColumns=True)
 
     running = Window.partitionBy(*part).orderBy(_T).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    n = F.sum(_W).over(running)
-    s = F.sum(_S).over(running)
-    out = (
-        sweep.withColumns({count_col: n, "_sweep_sum": s})
-        .where(F.col(_DATA))
-        .withColumn(
-            mean_col,
-            F.when(F.col(count_col) > 0, F.col("_sweep_sum").cast("double") / F.col(count_col)),
-        )
-    )
-    return out.drop(_T, _B, _W, _S, _DATA, "_sweep_sum")
+    out = sweep.withColumns({c: F.sum(c).over(running) for c in weights}).where(F.col(_DATA))
+    results = {}
+    for i, (_span, count_col, mean_col) in enumerate(windows):
+        n, total = F.col(n_cols[i]), F.col(s_cols[i])
+        results[count_col] = n
+        results[mean_col] = F.when(n > 0, total.cast("double") / n)
+    return out.withColumns(results).drop(_T, _B, _DATA, *weights)

@@ -16,12 +16,24 @@ from pyspark.sql import functions as F
 
 from quire.functions.columns import MICROS_PER_DAY, trimmed_whole_number
 from quire.operators.asof import AsOfSource, asof_join
+from quire.operators.trailing import trailing_windows
 from quire.plans import cleaning, feature_tables as ft
 from quire.plans.inputs import SourceFrames
 
 SPINE_COLUMNS = ["user_id", "isbn", "rating_timestamp", "rating"]
 
 
+@dataclass(frozen=True)
+class EventWindow:
+    """How a rating-derived view is computed on the rating events themselves:
+    the grouping column of the events, the trailing span and the output columns."""
+
+    key: str
+    span_micros: int
+    count_col: str
+    mean_col: str
+
+
 @dataclass(frozen=True)
 class FeatureView:
     """A keyed feature time series; ``features`` maps output name to source column."""
@@ -33,6 +45,7 @@ class FeatureView:
     ttl_days: int | None
     build: Callable[[SourceFrames], DataFrame]
     rating_derived: bool = False
+    event_window: EventWindow | None = None
 
     @property
     def feature_names(self) -> list[str]:
@@ -43,6 +56,9 @@ class FeatureView:
         return df.select(self.key, self.time_col, *[F.col(c).alias(out) for out, c in self.features])
 
 
+# Column holding the rated book's category while views are swept on the events.
+EVENT_CATEGORY = "_event_category"
+
 # Views of the first feature platform: key, time column, features and TTL in days.
 FEATURE_VIEWS: dict[str, FeatureView] = {
     v.name: v
@@ -53,11 +69,14 @@ FEATURE_VIEWS: dict[str, FeatureView] = {
         FeatureView("book_agg_rating_features", "isbn", "rating_timestamp",
                     (("avg_yr_book_rating", "avg_yr_book_rating"),
                      ("count_yr_book_rating", "count_yr_book_rating")), 54_750,
-                    lambda s: ft.agg_book_features(s.ratings), rating_derived=True),
+                    lambda s: ft.agg_book_features(s.ratings), rating_derived=True,
+                    event_window=EventWindow("isbn", ft.YEAR_MICROS, "count_yr_book_rating", "avg_yr_book_rating")),
         FeatureView("avg_book_category_rating_features", "isbn", "rating_timestamp",
                     (("avg_yr_category_rating", "avg_yr_category_rating"),
                      ("count_yr_category_rating", "count_yr_category_rating")), 1_095,
-                    lambda s: ft.avg_book_category_ratings(s.ratings, s.clean_books), rating_derived=True),
+                    lambda s: ft.avg_book_category_ratings(s.ratings, s.clean_books), rating_derived=True,
+                    event_window=EventWindow(EVENT_CATEGORY, ft.YEAR_MICROS, "count_yr_category_rating",
+                                             "avg_yr_category_rating")),
         FeatureView("user_features", "user_id", "signup_date", (("country", "country"),), 1_095,
                     lambda s: s.clean_users),
         FeatureView("user_age_features", "user_id", "signup_date", (("bucketedAge", "bucketedAge"),), 1_095,
@@ -65,11 +84,13 @@ FEATURE_VIEWS: dict[str, FeatureView] = {
         FeatureView("user_agg_rating_features", "user_id", "rating_timestamp",
                     (("avg_yr_user_rating", "avg_yr_user_rating"),
                      ("count_yr_user_rating", "count_yr_user_rating")), 1_095,
-                    lambda s: ft.agg_user_features(s.ratings), rating_derived=True),
+                    lambda s: ft.agg_user_features(s.ratings), rating_derived=True,
+                    event_window=EventWindow("user_id", ft.YEAR_MICROS, "count_yr_user_rating", "avg_yr_user_rating")),
         FeatureView("agg_user_features_1d", "user_id", "rating_timestamp",
                     (("avg_day_user_rating", "avg_day_user_rating"),
                      ("count_day_user_rating", "count_day_user_rating")), 1_095,
-                    lambda s: ft.agg_user_features_1d(s.ratings), rating_derived=True),
+                    lambda s: ft.agg_user_features_1d(s.ratings), rating_derived=True,
+                    event_window=EventWindow("user_id", ft.DAY_MICROS, "count_day_user_rating", "avg_day_user_rating")),
     ]
 }
 
@@ -108,15 +129,51 @@ def attach_views(spine: DataFrame, time_col: str, views: list[FeatureView], src:
     return out
 
 
+def features_on_events(events: DataFrame, views: list[FeatureView], src: SourceFrames) -> DataFrame:
+    """Rating-derived features computed straight on rating events.
+
+    When the spine is the rating events the views are derived from, the newest
+    view row at or before a rating (inclusive rule) is the rating's own frame,
+    which a view has at exactly the rating's time; so the frames are swept
+    onto the spine rows directly, one sweep per grouping key (window lengths
+    of one key share it), instead of joining every view row as of each rating.
+    Rows without a time or a key get NULL features, as the as-of rule gives.
+    """
+    timed = events.where(F.col("rating_timestamp").isNotNull())
+    untimed = events.where(F.col("rating_timestamp").isNull())
+    if any(v.event_window.key == EVENT_CATEGORY for v in views):
+        timed = timed.join(src.clean_books.select("isbn", F.col("category").alias(EVENT_CATEGORY)), "isbn", "left")
+    for key in dict.fromkeys(v.event_window.key for v in views):
+        group = [v.event_window for v in views if v.event_window.key == key]
+        timed = trailing_windows(timed, [key], "rating_timestamp", "rating",
+                                 [(w.span_micros, w.count_col, w.mean_col) for w in group])
+    masks = {}
+    for v in views:
+        owner = F.col(v.key).isNotNull()
+        for c in v.feature_names:
+            masks[c] = F.when(owner, F.col(c))
+    timed = timed.withColumns(masks).drop(EVENT_CATEGORY)
+    return timed.unionByName(untimed, allowMissingColumns=True)
+
+
 def training_set(src: SourceFrames, set_name: str, spine: DataFrame | None = None,
                  strict_rating_views: bool = False) -> DataFrame:
     """Every spine row with the set's features as of its ``rating_timestamp``.
 
     ``strict_rating_views=True`` takes rating-derived features only from rows
     strictly before the spine time, so a rating never sees its own label.
+    With the default spine (every rating) and the inclusive rule, the
+    rating-derived features are swept onto the ratings directly
+    (:func:`features_on_events`); other spines use the as-of join throughout.
     """
-    spine = src.ratings.select(*SPINE_COLUMNS) if spine is None else spine
     views = [FEATURE_VIEWS[v] for v in FEATURE_SETS[set_name]]
+    if spine is None and not strict_rating_views:
+        spine = src.ratings.select(*SPINE_COLUMNS)
+        derived = [v for v in views if v.event_window is not None]
+        out = features_on_events(spine, derived, src)
+        out = attach_views(out, "rating_timestamp", [v for v in views if v.event_window is None], src)
+        return out.select(*spine.columns, *feature_columns(set_name))
+    spine = src.ratings.select(*SPINE_COLUMNS) if spine is None else spine
     out = attach_views(spine, "rating_timestamp", views, src, strict_rating_views)
     return out.select(*spine.columns, *feature_columns(set_name))
 

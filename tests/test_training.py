@@ -55,3 +55,10 @@ def test_rating_feature_frame(spark, odd):
 def test_requests_point_in_time_features(spark, odd):
     assert_same(training.requests_point_in_time_features_job(spark, odd), odd,
                 training.REQUESTS_POINT_IN_TIME_FEATURES_SQL)
+
+
+def test_event_sweep_equals_general_asof(spark, odd):
+    src = SourceFrames(spark, odd)
+    fast = training.training_set(src, "model_v4")
+    general = training.training_set(src, "model_v4", spine=src.ratings.select(*training.SPINE_COLUMNS))
+    assert sorted(map(tuple, fast.collect()), key=repr) == sorted(map(tuple, general.collect()), key=repr)
