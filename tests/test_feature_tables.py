@@ -80,3 +80,20 @@ def test_incremental_refresh_equals_full_build(spark, odd):
 ])
 def test_cleaning_matches_sql(spark, odd, job, sql):
     assert_same(job(spark, odd), odd, sql)
+
+
+def test_synthetic_signups_are_reproducible(spark, odd):
+    from datetime import datetime
+    from quire.sources import tables
+    users = tables.users(spark, odd)
+    a = cleaning.synthesize_signup_dates(users, 7)
+    b = cleaning.synthesize_signup_dates(users.repartition(5).orderBy("age"), 7)
+    c = cleaning.synthesize_signup_dates(users, 8)
+    rows_a = sorted(map(tuple, a.collect()), key=repr)
+    assert rows_a == sorted(map(tuple, b.collect()), key=repr)
+    assert rows_a != sorted(map(tuple, c.collect()), key=repr)
+    assert all(datetime(2020, 1, 1) <= r[6] < datetime(2023, 1, 2) for r in rows_a)
+    # Exact copies draw equal times, so copies stay copies and nothing else merges.
+    assert users.groupBy(*users.columns).count().where("count > 1").count() > 0
+    assert a.distinct().count() == users.distinct().count()
+    assert len(rows_a) == users.count()
