@@ -8,10 +8,9 @@ splitting, Arrow transfer) that suit both a laptop and a large cluster.
 
 from __future__ import annotations
 
-import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -51,35 +50,38 @@ def build_session(
 
 
 def work_root(spark: SparkSession) -> str:
-    """Shared folder for tables and snapshots this package writes.
+    """Shared folder, as a URI or path, for tables and snapshots this package writes.
 
-    Uses the cluster's ``spark.checkpoint.dir`` when it is set, otherwise the
-    session's warehouse folder, which on a cluster is shared storage as well.
+    Uses ``spark.checkpoint.dir``. A local session without that setting uses its
+    warehouse folder; a cluster session without it is refused, because files
+    written to one machine's disk are invisible to the others.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir", None) or "spark-warehouse"
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-        while root.startswith("//"):
-            root = root[1:]
     return root.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the shared work root."""
-    path = f"{work_root(spark)}/quire-runs/{job}/{uuid.uuid4().hex}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """Name of a fresh folder for one run of ``job`` under the shared work root."""
+    return f"{work_root(spark)}/quire-runs/{job}/{uuid.uuid4().hex}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint()`` has a reliable folder to write to."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    path = new_run_dir(spark, "checkpoints")
+    path = spark.conf.get("spark.checkpoint.dir", None) or new_run_dir(spark, "checkpoints")
     spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared folder and return the written rows.
+
+    Cuts the lineage: later steps reread the files instead of recomputing
+    ``df``, also after an executor is lost.
+    """
+    path = f"{new_run_dir(df.sparkSession, name)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
