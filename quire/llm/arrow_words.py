@@ -57,7 +57,7 @@ class WordMemory:
     Holds at most ``limit`` words and starts afresh when it is full.
     """
 
-    def __init__(self, work_out: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], dtype, limit: int = 500_000):
+    def __init__(self, work_out: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], dtype, limit: int = 1_000_000):
         self.work_out, self.dtype, self.limit = work_out, dtype, limit
         self.clear()
 

@@ -22,6 +22,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quire.session import stored
 from quire.sources.tables import read_table
 
 BITS_PER_BLOCK = 32768
@@ -30,7 +31,8 @@ MAX_FILTER_BITS = 2**27
 
 
 def normalised(text: Column) -> Column:
-    return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
+    """The text with one space for every run of white space; single spaces need no work."""
+    return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+", " ")
 
 
 def _cells(text_hash: str) -> tuple[Column, Column]:
@@ -44,18 +46,17 @@ def _bit(bitmap: str, position: Column) -> Column:
     return F.getbit(byte, position % 8) == 1
 
 
-def with_possible_repeats(docs: DataFrame, text_col: str) -> DataFrame:
-    """``docs`` plus ``_maybe_repeated``, false only for texts that occur once."""
-    blocks = max(1, min(MAX_FILTER_BITS, 2 ** math.ceil(math.log2(1 + BITS_PER_DOCUMENT * docs.count()))) // BITS_PER_BLOCK)
-    hashed = docs.withColumn("_hash", F.xxhash64(normalised(F.col(text_col))))
+def with_possible_repeats(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``_maybe_repeated`` for ``_hash``; false only if the hash occurs once."""
+    blocks = max(1, min(MAX_FILTER_BITS, 2 ** math.ceil(math.log2(1 + BITS_PER_DOCUMENT * rows.count()))) // BITS_PER_BLOCK)
     block = F.pmod("_hash", F.lit(blocks)).alias("_block")
     first, second = _cells("_hash")
     repeated = (
-        hashed.select(block, F.explode(F.array(first, second)).alias("cell"))
+        rows.select(block, F.explode(F.array(first, second)).alias("cell"))
         .groupBy("_block", "cell").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
         .groupBy("_block").agg(F.bitmap_construct_agg(F.col("cell").cast("long")).alias("_bitmap"))
     )
-    return (hashed.withColumn("_block", block).join(F.broadcast(repeated), "_block", "left")
+    return (rows.withColumn("_block", block).join(F.broadcast(repeated), "_block", "left")
             .withColumn("_maybe_repeated", F.coalesce(_bit("_bitmap", first) & _bit("_bitmap", second), F.lit(False)))
             .drop("_hash", "_block", "_bitmap"))
 
@@ -67,8 +68,8 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Rows that repeat both id and text cannot be told apart and carry the same
     verdict; ``without_exact_duplicates`` leaves one of them.
     """
-    rows = (with_possible_repeats(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text")
-            .select("id", "_maybe_repeated", F.sha2(normalised(F.col("text")), 256).alias("text_sha256")))
+    digests = stored(docs.select(F.col(id_col).alias("id"), F.sha2(normalised(F.col(text_col)), 256).alias("text_sha256")), "text_digests")
+    rows = with_possible_repeats(digests.withColumn("_hash", F.xxhash64("text_sha256")))
     alone = rows.where(~F.col("_maybe_repeated")).select(
         "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "text_sha256")
     repeated = rows.where("_maybe_repeated")
@@ -84,7 +85,7 @@ def without_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col:
     Each task first reduces its copies of a text to one, so a text that fills a
     third of the table still sends one row per task.
     """
-    rows = with_possible_repeats(docs, text_col)
+    rows = with_possible_repeats(docs.withColumn("_hash", F.xxhash64(normalised(F.col(text_col)))))
     alone = rows.where(~F.col("_maybe_repeated")).select(*docs.columns)
     smallest = F.struct(F.col(id_col).isNull(), F.col(id_col))
     settled = (rows.where("_maybe_repeated")

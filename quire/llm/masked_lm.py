@@ -7,7 +7,7 @@ gives to the words that are there; texts unlike the corpus score low per word.
 The vocabulary holds the most frequent words of the whole corpus; all others share
 a number of spare entries by their hash. A word's number has a high and a low
 part, and the network predicts the high part first and the low part given it, so it
-compares 128 outputs instead of 4,096.
+compares 64 outputs instead of 1,024.
 
 The network is trained in numpy on all documents: in each of ``ROUNDS`` rounds every
 task starts from the shared parameters, learns from its part of the corpus, and
@@ -31,9 +31,9 @@ from quire.llm.text import word_hashes
 from quire.session import stored
 from quire.sources.tables import read_table
 
-SIDE = 64
+SIDE = 32
 VOCABULARY = SIDE * SIDE
-SPARE = 512
+SPARE = 128
 BLANK = VOCABULARY
 OFFSETS = (-2, -1, 1, 2)
 WIDTH = 16
@@ -80,10 +80,13 @@ class Network:
         self.high += step * (hidden.T @ errors[0])
         self.high_bias += step * errors[0].sum(0)
         self.low += step * (hidden.T @ errors[1])
-        _add_rows(self.low_bias, words // SIDE, step * errors[1])
+        chosen = (outputs[0][0][:, None] == np.arange(SIDE)).astype(np.float32)
+        self.low_bias += step * (chosen.T @ errors[1])
         for k in range(len(OFFSETS)):
-            # Rare words get few steps, so rows move at a rate of their own.
-            _add_rows(self.context[k], neighbours[:, k], np.float32(RATE) * back, by_root=True)
+            # Each row moves by its own sum over the root of its count, so rare words learn too.
+            at = neighbours[:, k]
+            sums = np.stack([np.bincount(at, column, BLANK + 1) for column in back.T], 1)
+            self.context[k] += RATE * sums / np.sqrt(np.maximum(np.bincount(at, minlength=BLANK + 1), 1))[:, None]
 
 
 def _log_softmax(scores: np.ndarray) -> np.ndarray:
@@ -91,16 +94,6 @@ def _log_softmax(scores: np.ndarray) -> np.ndarray:
     return scores - np.log(np.exp(scores).sum(1, keepdims=True))
 
 
-def _add_rows(target: np.ndarray, at: np.ndarray, rows: np.ndarray, by_root: bool = False) -> None:
-    """Add the sum of ``rows`` per target row, over the root of their number if asked."""
-    order = np.argsort(at, kind="stable")
-    starts = np.flatnonzero(np.concatenate(([True], np.diff(at[order]) > 0)))
-    sums = np.add.reduceat(rows[order], starts)
-    if by_root:
-        sums /= np.sqrt(np.diff(np.append(starts, len(at))))[:, None].astype(np.float32)
-    target[at[order][starts]] += sums
-
-
 def examples(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(neighbours, words, bounds)`` of a column of word-number lists."""
     bounds = column.offsets.to_numpy().astype(np.int64)

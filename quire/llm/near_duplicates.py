@@ -40,7 +40,7 @@ from quire.sources.tables import read_table
 
 WORDS_PER_SHINGLE = 5
 THRESHOLD = 0.8
-RECALL = 0.99
+RECALL = 0.999
 UNRELATED = 0.4  # pairs up to this similarity should rarely meet
 
 
@@ -48,12 +48,12 @@ def choose_bands(threshold: float = THRESHOLD, recall: float = RECALL) -> tuple[
     """``(bands, rows)``: reach ``recall`` at the threshold with the least work.
 
     Work is the number of hashes plus the expected meetings of unrelated pairs,
-    weighted as a thousand such pairs per text.
+    weighted as two hundred such pairs per text.
     """
     options = []
     for rows in range(3, 13):
         bands = int(np.ceil(np.log(1 - recall) / np.log(1 - threshold**rows)))
-        options.append((bands * rows + 1000 * bands * UNRELATED**rows, bands, rows))
+        options.append((bands * rows + 200 * bands * UNRELATED**rows, bands, rows))
     return min(options)[1:]
 
 
@@ -83,12 +83,14 @@ def band_hashes(hashes: np.ndarray, bounds: np.ndarray, bands: int, rows: int) -
     out = np.zeros((len(bounds) - 1, bands), np.uint64)
     if not len(filled):
         return out.view(np.int64)
-    factors = np.random.default_rng(7).integers(1, 2**63, (bands, rows), np.uint64) * np.uint64(2) + np.uint64(1)
+    values = (values >> np.uint64(32)).astype(np.uint32)
+    factors = np.random.default_rng(7).integers(1, 2**31, (bands, rows), np.uint32) * np.uint32(2) + np.uint32(1)
     for band in range(bands):
         key = np.full(len(filled), band, np.uint64)
         for factor in factors[band]:
             product = values * factor
-            product ^= product >> np.uint64(32)
+            product ^= product >> np.uint32(15)
+            product *= np.uint32(0x2C1B3C6D)
             key = mixed(key + np.minimum.reduceat(product, edges[filled]))
         out[filled, band] = key
     return out.view(np.int64)

@@ -50,15 +50,37 @@ class ByteTokenizer:
         self.library = Tokenizer.from_buffer(definition)
         self.library.encode_special_tokens = True
         self.dtype = np.uint16 if self.library.get_vocab_size() <= 2**16 else np.uint32
+        self._starts_with_space = np.zeros(self.library.get_vocab_size(), bool)
+        self._starts_with_space[[i for name, i in self.library.get_vocab().items() if name.startswith("Ġ")]] = True
         self.memory = WordMemory(self._encode_words, self.dtype)
         ends_word = np.zeros(256, bool)
         ends_word[[*range(0x09, 0x0E), *range(0x1C, 0x21), *_WIDE_SPACE_LEADS]] = True
         self._may_be_space = ends_word
 
     def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in self.library.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((i for ids in found for i in ids), self.dtype, lengths.sum()), lengths
+        """Ids of every word in a row, and their number for each word.
+
+        Words of the common form, one space and then visible characters, are encoded
+        many at a time; each begins at an id whose text starts with a space.
+        """
+        plain = np.array([w[:1] == b" " and len(w.split()) == 1 and w.count(b" ") == 1 for w in words])
+        common = [w.decode() for w, p in zip(words, plain) if p]
+        other = [w.decode() for w, p in zip(words, plain) if not p]
+        rows = ["".join(common[k:k + 1000]) for k in range(0, len(common), 1000)]
+        joined = np.concatenate([np.zeros(0, self.dtype), *[np.array(e.ids, self.dtype) for e in self._batch(rows)]])
+        found = [np.array(e.ids, self.dtype) for e in self._batch(other)]
+        starts = np.flatnonzero(self._starts_with_space[joined])
+        lengths = np.zeros(len(words), np.int64)
+        lengths[plain] = np.diff(np.append(starts, len(joined)))
+        lengths[~plain] = [len(ids) for ids in found]
+        values = np.empty(lengths.sum(), self.dtype)
+        from_common = np.repeat(plain, lengths)
+        values[from_common] = joined
+        values[~from_common] = np.concatenate([np.zeros(0, self.dtype), *found])
+        return values, lengths
+
+    def _batch(self, texts: list[str]) -> list:
+        return self.library.encode_batch_fast(texts, add_special_tokens=False)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row and where each text's begin.

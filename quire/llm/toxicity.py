@@ -1,14 +1,15 @@
 """Toxicity classifier: a subsequence string kernel, Nyström landmarks and an SVM.
 
-Two words are alike when they share subsequences of three letters; letters that
+Two words are alike when they share subsequences of four letters; letters that
 lie further apart count less, and a gap may skip a few letters. So an insult with
 inserted, doubled or missing characters stays close to the plain one. Marks
 inside a word are skipped, digits that stand for letters are read as letters, and
 letters spelled out one by one are read as one word.
 
 Training reads the sentences of labelled documents. A word is taken as an insult
-when it occurs in several toxic documents and far more often there than in
-others, and as harmless when it occurs in others. A linear support vector
+when a noticeable number of sentences hold it and most of them stand in toxic
+documents, and as harmless when it occurs in others; insults are also shown with
+an inserted letter. A linear support vector
 machine is trained on their similarities to landmark words. Since every
 similarity is a sum over shared subsequences, the trained machine folds into one
 table with a weight per subsequence, and scoring a word is a few look-ups.
@@ -37,65 +38,93 @@ from quire.session import stored
 from quire.sources.tables import read_table
 
 LETTERS = 32
-REACH = 6  # a subsequence spans at most this many letters after its first
+EDGE = LETTERS - 1
+REACH = 5  # a subsequence spans at most this many letters after its first
 DECAY = 0.7
-LANDMARKS = 256
+PENALTY = 1e-4
+LANDMARKS = 1024
 MAX_TRAINING_DOCUMENTS = 20_000
-MAX_TRAINING_WORDS = 20_000
-MIN_TOXIC_DOCUMENTS = 3
-MIN_RATIO = 5.0
+MAX_TRAINING_WORDS = 40_000
+MIN_SENTENCES = 5
+MIN_SENTENCES_PER_DOCUMENT = 0.02
+MIN_TOXIC_SHARE = 0.7
 LONGEST_WORD = 64
+LOWEST = -2.0
 STANDS_FOR = str.maketrans("013457@", "oieasta")
 SPELLED_OUT = r"(?:^|[\s])(?:\w[\s.*_-]){3,}\w(?:$|[\s.,!?])"
 
 
-def letters(word: str) -> np.ndarray:
-    """The letters of a word as numbers below ``LETTERS``; other marks are skipped."""
-    kept = [c for c in word.lower().translate(STANDS_FOR) if c.isalpha()]
-    return np.array([ord(c) - 97 if "a" <= c <= "z" else 26 + ord(c) % 6 for c in kept], np.int64)
+def _letter_table() -> np.ndarray:
+    """The number of each character below U+10000, and -1 for marks to skip."""
+    table = np.full(0x10000, -1, np.int64)
+    for point in range(0x10000):
+        small = chr(point).lower().translate(STANDS_FOR)[0]
+        if small.isalpha():
+            table[point] = ord(small) - 97 if "a" <= small <= "z" else 26 + ord(small) % 5
+    return table
 
 
-def subsequence_sums(codes: list[np.ndarray], table: np.ndarray) -> np.ndarray:
-    """For each word, the decayed sum of the table's rows over its subsequences,
-    scaled so that long words don't outweigh short ones."""
-    lengths = np.array([len(c) for c in codes], np.int64)
-    flat_codes = np.concatenate([*codes, np.zeros(REACH, np.int64)])
-    left = np.concatenate([np.repeat(np.cumsum(lengths), lengths) - np.arange(lengths.sum())])
-    n = len(left)
-    sums = np.zeros((n, *table.shape[1:]), np.float32)
-    norm = np.zeros(n, np.float32)
-    for last in range(2, REACH + 1):
-        inside = np.flatnonzero(left > last)
-        if not len(inside):
-            break
-        ends = flat_codes[inside] * LETTERS * LETTERS + flat_codes[inside + last]
-        for middle in range(1, last):
-            sums[inside] += np.float32(DECAY**last) * table[ends + flat_codes[inside + middle] * LETTERS]
-        norm[inside] += (last - 1) * DECAY ** (2 * last)
-    filled = np.flatnonzero(lengths)
-    out = np.zeros((len(codes), *table.shape[1:]), np.float32)
-    if len(filled):
-        starts = (np.cumsum(lengths) - lengths)[filled]
-        scale = np.sqrt(np.add.reduceat(norm, starts)) + 1e-6
-        out[filled] = np.add.reduceat(sums, starts) / (scale if table.ndim == 1 else scale[:, None])
-    return out
-
-
-def subsequence_table(words: list[str]) -> np.ndarray:
-    """The subsequence weights of each word, one column per word."""
-    table = np.zeros((LETTERS**3, len(words)), np.float32)
-    for column, code in enumerate(map(letters, words)):
-        norm = 0.0
-        for first in range(len(code)):
-            for last in range(2, min(REACH, len(code) - 1 - first) + 1):
-                for middle in range(1, last):
-                    table[(code[first] * LETTERS + code[first + middle]) * LETTERS + code[first + last], column] += DECAY**last
-                    norm += DECAY ** (2 * last)
-        table[:, column] /= np.sqrt(norm) + 1e-6
-    return table
+LETTER_OF = _letter_table()
+
+
+def letters(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The letters of all words in a row as numbers below ``LETTERS``, each word
+    between two edges, and the number of each word's."""
+    points = np.frombuffer(" ".join(["", *words, ""]).encode("utf-32-le", "replace"), np.uint32)
+    numbers = np.where(points == 0x20, EDGE, LETTER_OF[np.minimum(points, 0xFFFF)])
+    numbers = numbers[numbers >= 0]
+    edges = np.flatnonzero(numbers == EDGE)
+    numbers = np.insert(numbers, edges[1:-1], EDGE)
+    return numbers, np.diff(edges) + 1
+
 
+def subsequences(row: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
+    """All subsequences of four letters within ``REACH``, by their gaps: where they
+    start in the row of all words' letters, their numbers and their weight."""
+    left = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(row))
+    for last in range(3, REACH + 1):
+        starts = np.flatnonzero(left > last)
+        ends = row[starts] * LETTERS**3 + row[starts + last]
+        for second in range(1, last - 1):
+            with_second = ends + row[starts + second] * LETTERS**2
+            for third in range(second + 1, last):
+                yield starts, with_second + row[starts + third] * LETTERS, DECAY**last
 
-def train_svm(x: np.ndarray, y: np.ndarray, steps: int = 30, penalty: float = 1e-3) -> tuple[np.ndarray, float]:
+
+def subsequence_sums(words: list[str], table: np.ndarray, places: np.ndarray | None = None) -> np.ndarray:
+    """For each word, the decayed sum of the table's rows over its subsequences,
+    scaled so that long words don't outweigh short ones.
+
+    ``places`` gives the row of each subsequence when the table holds just some.
+    """
+    row, lengths = letters(words)
+    sums = np.zeros((len(row), *table.shape[1:]), np.float32)
+    norm = np.zeros(len(sums), np.float32)
+    for starts, numbers, weight in subsequences(row, lengths):
+        sums[starts] += np.float32(weight) * table[numbers if places is None else places[numbers]]
+        norm[starts] += weight**2
+    first = np.cumsum(lengths) - lengths
+    scale = np.sqrt(np.add.reduceat(norm, first)) + 1e-6
+    return np.add.reduceat(sums, first) / (scale if table.ndim == 1 else scale[:, None])
+
+
+def landmark_table(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A row per subsequence of the landmarks with its weight in each, and the rows'
+    places by subsequence number; row 0 is for all others."""
+    row, lengths = letters(words)
+    word = np.repeat(np.arange(len(words)), lengths)
+    found = [(word[starts], numbers, np.full(len(starts), weight)) for starts, numbers, weight in subsequences(row, lengths)]
+    owners, numbers, weights = map(np.concatenate, zip(*found))
+    known, rows = np.unique(numbers, return_inverse=True)
+    table = np.zeros((len(known) + 1, len(words)), np.float32)
+    np.add.at(table, (rows + 1, owners), weights)
+    table /= np.sqrt(np.bincount(owners, weights**2, len(words))) + 1e-6
+    places = np.zeros(LETTERS**4, np.int32)
+    places[known] = np.arange(1, len(known) + 1)
+    return table.astype(np.float32), places
+
+
+def train_svm(x: np.ndarray, y: np.ndarray, steps: int = 30, penalty: float = PENALTY) -> tuple[np.ndarray, float]:
     """Linear SVM with squared hinge loss and balanced classes, by Newton steps."""
     x = np.column_stack((x, np.ones(len(x))))
     share = np.where(y > 0, 0.5 / max(1, (y > 0).sum()), 0.5 / max(1, (y < 0).sum()))
@@ -111,6 +140,15 @@ def train_svm(x: np.ndarray, y: np.ndarray, steps: int = 30, penalty: float = 1e
     return w[:-1], w[-1]
 
 
+def with_insertions(words: list[str]) -> list[str]:
+    """Each word twice more, with a letter that doesn't belong inserted somewhere inside."""
+    draw = np.random.default_rng(5)
+    at = draw.random((len(words), 2))
+    extra = draw.integers(97, 123, at.shape)
+    return [w[:k] + chr(c) + w[k:] for w, places, letters_ in zip(words, at, extra)
+            for k, c in zip((1 + places * (len(w) - 1)).astype(int), letters_)]
+
+
 @dataclass
 class WordModel:
     """Weight per subsequence and the offset of the decision."""
@@ -120,29 +158,39 @@ class WordModel:
 
     @classmethod
     def train(cls, insults: list[str], harmless: list[str]) -> WordModel:
-        half = LANDMARKS // 2
-        landmarks = insults[:half] + harmless[:half]
-        columns = subsequence_table(landmarks)
-        kernel = subsequence_sums([letters(w) for w in landmarks], columns).astype(float)
+        """Train on the more frequent harmless words, then again with those of the
+        rest that the first machine comes closest to taking for insults."""
+        insults = insults + with_insertions(insults)
+        some, rest = harmless[:MAX_TRAINING_WORDS // 4], harmless[MAX_TRAINING_WORDS // 4:]
+        model = cls._train(insults, some, some)
+        if rest:
+            scores = model.score_words([w.encode() for w in rest])[0]
+            hardest = [rest[k] for k in np.argsort(-scores, kind="stable")[:MAX_TRAINING_WORDS // 4]]
+            model = cls._train(insults, some + hardest, [w for pair in zip(hardest, some) for w in pair])
+        return model
+
+    @classmethod
+    def _train(cls, insults: list[str], harmless: list[str], typical: list[str]) -> WordModel:
+        landmarks = insults[:LANDMARKS // 2]
+        landmarks = landmarks + typical[:LANDMARKS - len(landmarks)]
+        columns, places = landmark_table(landmarks)
+        kernel = subsequence_sums(landmarks, columns, places).astype(float)
         values, vectors = np.linalg.eigh((kernel + kernel.T) / 2)
         use = values > 1e-4 * values.max()
         to_features = vectors[:, use] / np.sqrt(values[use])
         words = insults + harmless
-        features = np.concatenate([subsequence_sums([letters(w) for w in words[k:k + 500]], columns) @ to_features
+        features = np.concatenate([subsequence_sums(words[k:k + 500], columns, places) @ to_features
                                    for k in range(0, len(words), 500)])
         weights, offset = train_svm(features, np.repeat([1.0, -1.0], [len(insults), len(harmless)]))
-        return cls((columns @ (to_features @ weights)).astype(np.float32), float(offset))
+        return cls((columns @ (to_features @ weights)).astype(np.float32)[places], float(offset))
 
     def score_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The decision value of each word; long ones count by their worst part."""
-        codes = [letters(w.decode("utf-8", "replace")) for w in words]
-        long = [k for k, c in enumerate(codes) if len(c) > LONGEST_WORD]
-        out = subsequence_sums([c[:LONGEST_WORD] for c in codes], self.table)
-        for k in long:
-            parts = [codes[k][a:a + LONGEST_WORD] for a in range(0, len(codes[k]), LONGEST_WORD // 2)]
-            out[k] = subsequence_sums(parts, self.table).max()
-        short = np.array([len(c) < 3 for c in codes])
-        return np.where(short, -1.0, out + self.offset), np.ones(len(words), np.int64)
+        texts = [w.decode("utf-8", "replace").strip().replace(" ", "") for w in words]
+        out = subsequence_sums([t[:LONGEST_WORD] for t in texts], self.table)
+        for k in (k for k, t in enumerate(texts) if len(t) > LONGEST_WORD):
+            out[k] = subsequence_sums([texts[k][a:a + LONGEST_WORD] for a in range(0, len(texts[k]), LONGEST_WORD // 2)], self.table).max()
+        return np.maximum(out + self.offset, LOWEST), np.ones(len(words), np.int64)
 
 
 def top_two(memory: WordMemory, texts: pa.Array) -> np.ndarray:
@@ -153,8 +201,8 @@ def top_two(memory: WordMemory, texts: pa.Array) -> np.ndarray:
     space = np.isin(data, np.frombuffer(b" \t\n\r", np.uint8))
     words, order, first = cut(data, ends, space)
     values, starts, _ = memory.look_up(words)
-    values = np.append(values[starts][order], -1.0).astype(np.float64)
-    best = np.full((len(texts), 2), -1.0)
+    values = np.append(values[starts][order], LOWEST).astype(np.float64)
+    best = np.full((len(texts), 2), LOWEST)
     filled = np.flatnonzero(np.diff(first))
     if len(filled):
         edges = first[filled]
@@ -162,7 +210,7 @@ def top_two(memory: WordMemory, texts: pa.Array) -> np.ndarray:
         owner = np.repeat(np.arange(len(filled)), np.diff(np.append(edges, len(order))))
         at_top = np.flatnonzero(values[:-1] == best[filled, 0][owner])
         _, once = np.unique(owner[at_top], return_index=True)
-        values[at_top[once]] = -1.0
+        values[at_top[once]] = LOWEST
         best[filled, 1] = np.maximum.reduceat(values[:-1], edges)
     for k in spelled:
         runs = [re.sub(r"\W", "", m).encode() for m in re.findall(SPELLED_OUT, texts[k].as_py())]
@@ -192,22 +240,23 @@ def held_out(id_col: str) -> Column:
 
 
 def training_words(docs: DataFrame, known: DataFrame) -> tuple[list[str], list[str]]:
-    """Insults and harmless words among the sentences of labelled documents.
+    """Insults and harmless words among the sentences of labelled documents, the
+    most frequent first.
 
-    ``known`` has at most ``MAX_TRAINING_DOCUMENTS`` rows ``(id, label)``.
+    ``known`` has at most ``MAX_TRAINING_DOCUMENTS`` rows ``(id, label)``. A sentence
+    that several documents share counts once.
     """
+    n_toxic = known.where("label = 1").count()
     sentences = (docs.join(F.broadcast(known), "id")
-                 .select("id", "label", F.explode(F.split(F.lower("text"), r"[.!?\n]+")).alias("sentence")))
-    heard = sentences.select("id", "label", F.explode(F.split("sentence", r"[^\p{L}]+")).alias("word")).where(F.length("word") > 2)
-    totals = {r.label: r.n for r in known.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
-    toxic, clean = F.col("toxic") / max(1, totals.get(1, 0)), F.col("clean") / max(1, totals.get(0, 0))
-    counts = (heard.distinct().groupBy("word")
-              .agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("clean"))
-              .withColumn("insult", (F.col("toxic") >= MIN_TOXIC_DOCUMENTS) & (toxic > MIN_RATIO * (clean + F.lit(1 / max(1, totals.get(0, 0)))))))
-    half = MAX_TRAINING_WORDS // 2
-    insults = counts.where("insult").orderBy(F.desc("toxic"), "word").limit(half).collect()
-    harmless = counts.where(~F.col("insult") & (F.col("clean") > 0)).orderBy(F.desc("clean"), "word").limit(half).collect()
-    return [r.word for r in insults], [r.word for r in harmless]
+                 .select("label", F.explode(F.split(F.lower("text"), r"[.!?\n]+")).alias("sentence")).distinct())
+    counts = (sentences.select("label", F.explode(F.array_distinct(F.split("sentence", r"[^\p{L}]+"))).alias("word"))
+              .where(F.length("word") > 2).groupBy("word")
+              .agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("clean")))
+    insult = ((F.col("toxic") >= max(MIN_SENTENCES, MIN_SENTENCES_PER_DOCUMENT * n_toxic))
+              & (F.col("toxic") > MIN_TOXIC_SHARE * (F.col("toxic") + F.col("clean"))))
+    insults = counts.where(insult).orderBy(F.desc("toxic"), "word").limit(MAX_TRAINING_WORDS // 4).toPandas()
+    harmless = counts.where(~insult & (F.col("clean") > 0)).orderBy(F.desc("clean"), "word").limit(MAX_TRAINING_WORDS).toPandas()
+    return insults["word"].tolist(), harmless["word"].tolist()
 
 
 def calibration(rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
