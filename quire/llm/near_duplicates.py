@@ -11,8 +11,10 @@ sets' Jaccard similarity is at least 0.8. A shorter text is one shingle.
    against its leader on the full shingle sets. Large groups of near copies are
    linked this way without listing their pairs.
 4. Where a bucket still holds members of different groups, those outside its
-   largest group are checked against all members of other groups. No pair of a
-   common bucket that would join two groups is left out.
+   largest group are checked against members of other groups: in small buckets
+   against all, in crowded ones against those that share one of the rarest
+   shingles early enough to be similar at all (prefix filtering, which is exact). No
+   pair of a common bucket that would join two groups is left out.
 
 The group of a document is the connected component of its links. Links between
 texts that are already in one group are not all listed, since their number
@@ -41,6 +43,7 @@ from quire.sources.tables import read_table
 WORDS_PER_SHINGLE = 5
 THRESHOLD = 0.8
 RECALL = 0.999
+CROWDED = 64  # members of a bucket beyond which pairs are found through rare shingles
 UNRELATED = 0.4  # pairs up to this similarity should rarely meet
 
 
@@ -136,6 +139,36 @@ def jaccard(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series(out, dtype="float64")
 
 
+@F.pandas_udf(T.ArrayType(T.LongType()))
+def shingle_sets(column: pd.Series) -> pd.Series:
+    """The distinct shingles of each row of word hashes."""
+    bounds = np.concatenate(([0], np.cumsum([len(x) for x in column]))).astype(np.int64)
+    values, edges = shingles(np.concatenate(column.tolist()).astype(np.int64), bounds)
+    return pd.Series([np.unique(values[a:b]).view(np.int64) for a, b in zip(edges[:-1], edges[1:])])
+
+
+def pairs_by_rare_shingles(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of different groups that may be similar enough, for rows
+    ``(node, group, outside)``, with at least one node outside.
+
+    Shingles are put in order from rare to frequent. Two sets can only be similar
+    enough if, at their first common shingle, enough shingles are left in both.
+    """
+    sets = stored(nodes.join(texts, "node").select("node", "group", "outside", shingle_sets(word_hashes(F.col("text"))).alias("set")), "shingle_sets")
+    single = sets.select("node", "group", "outside", F.size("set").alias("size"), F.explode("set").alias("shingle"))
+    counts = single.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+    first = (single.join(counts, "shingle").groupBy("node", "group", "outside", "size")
+             .agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("order"))
+             .select("node", "group", "outside", "size",
+                     F.posexplode(F.slice("order", F.lit(1), F.col("size") - F.ceil(THRESHOLD * F.col("size")).cast("int") + 1)).alias("at", "entry"))
+             .select("node", "group", "outside", "size", "at", "entry.shingle"))
+    left, right = first.where("outside").alias("x"), first.alias("y")
+    common = THRESHOLD / (1 + THRESHOLD) * (F.col("x.size") + F.col("y.size"))
+    near = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.group") != F.col("y.group")) & (
+        F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at")) >= common - 1e-6)
+    return left.join(right, near).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+
+
 def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` of node numbers whose texts are similar enough."""
     first = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
@@ -171,12 +204,15 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     placed = stored(shared.select("bucket", "node").join(groups, "node", "left")
                     .withColumn("group", F.coalesce("group", "node")), "placed")
     by_group = placed.groupBy("bucket", "group").agg(F.count(F.lit(1)).alias("n"))
-    largest = (by_group.groupBy("bucket").agg(F.max(F.struct("n", "group"))["group"].alias("largest"), F.count(F.lit(1)).alias("groups"))
-               .where("groups > 1").drop("groups"))
-    mixed_buckets = placed.join(largest, "bucket")
-    outside = mixed_buckets.where(F.col("group") != F.col("largest")).select("bucket", F.col("node").alias("x"), F.col("group").alias("x_group"))
-    apart = (outside.join(mixed_buckets, "bucket").where(F.col("group") != F.col("x_group"))
-             .select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct())
+    split = (by_group.groupBy("bucket").agg(F.max(F.struct("n", "group"))["group"].alias("largest"), F.sum("n").alias("size"),
+                                            F.count(F.lit(1)).alias("groups")).where("groups > 1").drop("groups"))
+    members = placed.join(split, "bucket").withColumn("outside", F.col("group") != F.col("largest"))
+    few = members.where(F.col("size") <= CROWDED)
+    outside = few.where("outside").select("bucket", F.col("node").alias("x"), F.col("group").alias("x_group"))
+    apart = (outside.join(few, "bucket").where(F.col("group") != F.col("x_group"))
+             .select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")))
+    crowd = members.where(F.col("size") > CROWDED).groupBy("node", "group").agg(F.bool_or("outside").alias("outside"))
+    apart = apart.unionByName(pairs_by_rare_shingles(crowd, texts)).distinct()
     checked = led.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     more = stored(verified(apart.join(checked, ["a", "b"], "left_anti"), texts), "more_links")
 
