@@ -101,7 +101,7 @@ def whole_number(text: str | Column) -> Column:
 
 def trimmed_whole_number(text: str | Column) -> Column:
     """Like :func:`whole_number` after removing surrounding white space."""
-    return whole_number(F.trim(col_of(text)))
+    return whole_number(F.regexp_replace(col_of(text), r"^\s+|\s+$", ""))
 
 
 STREAM_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"

@@ -24,7 +24,7 @@ USER_COLUMNS = ["user_id", "location", "city", "state", "country", "age", "signu
 RATING_COLUMNS = ["user_id", "isbn", "rating", "rating_timestamp"]
 
 # Working database of the published source tables.
-SOURCE_DATABASE = "book_recsys_apply"
+SOURCE_DATABASE = "quire_source"
 
 
 def clean_books(books: DataFrame) -> DataFrame:
@@ -159,8 +159,10 @@ def synthesize_signup_dates_job(spark: SparkSession, data_dir: str, seed: int =
 
 
 def user_history_job(spark: SparkSession, data_dir: str, user_id: int = 97) -> DataFrame:
-    """Ratings rows of one reader; the register rows come from :func:`user_history`."""
-    rated, _registered = user_history(tables.users(spark, data_dir), tables.ratings(spark, data_dir), user_id)
+    """Return one reader's ratings rows and write their register rows next to them
+    as the table ``users`` of the run."""
+    rated, registered = user_history(tables.users(spark, data_dir), tables.ratings(spark, data_dir), user_id)
+    sinks.write_parquet(registered, f"{new_run_dir(spark, 'user_history')}/users")
     return rated
 
 

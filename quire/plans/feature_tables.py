@@ -18,8 +18,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from quire.functions.columns import MICROS_PER_DAY, age_bucket, day_number, micros, ts_literal
+from quire.functions.columns import MICROS_PER_DAY, age_bucket, day_number, instant_micros
 from quire.operators.filters import time_range
 from quire.operators.trailing import trailing_count_mean
 from quire.plans import cleaning
@@ -117,14 +118,15 @@ def publish_feature_table(spark: SparkSession, root: str, table: FeatureTable, d
     """Write ``df`` as a new date-partitioned version, checking while writing
     that its key is never NULL, and publish it only if the check passes."""
     store = sinks.VersionedTable(spark, f"{root}/{table.name}")
-    _version, checks = store.write(
+    version, checks = store.write(
         with_date_partition(df, table.time_col),
         zero_checks={"null_keys": F.count_if(F.col(table.key).isNull())},
         partition_by=[DATE_PARTITION],
     )
     if checks["null_keys"]:
         raise ValueError(f"{table.name}: {checks['null_keys']} NULL keys in {table.key}; not published")
-    return df
+    stored = spark.read.schema(T.StructType([*df.schema, T.StructField(DATE_PARTITION, T.DateType())]))
+    return stored.parquet(store.version_path(version)).select(*df.columns)
 
 
 def feature_table_job(name: str) -> Callable[[SparkSession, str], DataFrame]:
@@ -195,12 +197,18 @@ def high_water_bounds_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def rows_for_range(src: SourceFrames, table: FeatureTable, start: str, end: str) -> DataFrame:
     """The table's rows with time in ``[start, end)``, each computed with its
     full lookback: only ratings from ``start - window`` on are read."""
-    lookback_start = micros(ts_literal(start)) - F.lit((table.lookback_days + 1) * MICROS_PER_DAY)
-    narrowed = src.ratings.where(micros("rating_timestamp") >= lookback_start)
+    lookback_start = instant_micros(start) - (table.lookback_days + 1) * MICROS_PER_DAY
+    narrowed = src.ratings.where(F.col("rating_timestamp") >= F.timestamp_micros(F.lit(lookback_start)))
     narrowed = time_range(narrowed, "rating_timestamp", None, end)
     return time_range(table.build_from(src, narrowed), table.time_col, start, end)
 
 
+def replace_dates(rows: DataFrame, table: FeatureTable, path: str) -> None:
+    """Write ``rows`` in place of the stored date partitions that they fall in."""
+    (with_date_partition(rows, table.time_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(DATE_PARTITION).parquet(path))
+
+
 def refresh_range(spark: SparkSession, src: SourceFrames, table: FeatureTable, path: str,
                   start: str, end: str) -> None:
     """Recompute ``[start, end)`` and replace exactly those date partitions.
@@ -208,9 +216,7 @@ def refresh_range(spark: SparkSession, src: SourceFrames, table: FeatureTable, p
     Dynamic partition overwrite makes the run idempotent: repeating it, or
     refreshing overlapping ranges, leaves the same stored table.
     """
-    rows = with_date_partition(rows_for_range(src, table, start, end), table.time_col)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(DATE_PARTITION).parquet(path))
+    replace_dates(rows_for_range(src, table, start, end), table, path)
 
 
 def incremental_refresh_job(spark: SparkSession, data_dir: str,

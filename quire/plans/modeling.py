@@ -31,10 +31,9 @@ SEED = 233
 ENCODED_COLUMNS = ["category", "language", "state", "city", "country", "book_author", "publisher"]
 ONE_HOT_MIN_SHARE = 0.01
 FILL_VALUE = -1.0
-# Boosting settings: shallow trees with a minimum leaf size and row subsampling,
-# so weak features do not overfit the held-out period.
-TREE_PARAMS = {"maxIter": 20, "maxDepth": 4, "stepSize": 0.1, "minInstancesPerNode": 20,
-               "subsamplingRate": 0.8}
+# Boosting settings: shallow trees with a minimum leaf size, so weak features do
+# not overfit the held-out period. Every tree sees all training rows.
+TREE_PARAMS = {"maxIter": 20, "maxDepth": 4, "stepSize": 0.1, "minInstancesPerNode": 20}
 
 
 def temporal_split(rows: DataFrame, time_col: str = "rating_timestamp", cutoff: str = SPLIT_CUTOFF) -> DataFrame:

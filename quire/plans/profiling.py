@@ -101,8 +101,8 @@ def schema_profile(named: dict[str, DataFrame]) -> DataFrame:
 # Sketch size for approximate distinct counts: 2^14 registers, exact in the
 # sketch's coupon mode up to well beyond 1,000 values, about 1% error above.
 PROFILE_SKETCH_LG_K = 14
-# Per-book reader counts keep one sketch per book, so they use 2^12 registers.
-PER_KEY_SKETCH_LG_K = 12
+# Per-book reader counts hold for every single book, of millions, so they use as many.
+PER_KEY_SKETCH_LG_K = 14
 
 
 def approx_distinct(c, lg_k: int = PROFILE_SKETCH_LG_K):

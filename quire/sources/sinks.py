@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,6 +56,8 @@ def overwrite_table(spark: SparkSession, df: DataFrame, database: str, table: st
 class VersionedTable:
     """A Parquet table whose readers see only checked, fully written versions."""
 
+    POINTER_SCHEMA = "turn long, version string"
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -67,11 +70,18 @@ class VersionedTable:
         return f"{self.root}/v={version}"
 
     def current_version(self) -> str | None:
+        row = self._last_pointer()
+        return row["version"] if row else None
+
+    def _last_pointer(self):
+        """The newest published pointer; only a store that was never written has none."""
         try:
-            row = self.spark.read.parquet(self.pointer_path).first()
-        except Exception:
+            pointers = self.spark.read.schema(self.POINTER_SCHEMA).parquet(self.pointer_path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
-        return row["version"] if row else None
+        return pointers.orderBy(F.desc("turn"), "version").first()
 
     def read(self) -> DataFrame | None:
         version = self.current_version()
@@ -106,10 +116,8 @@ class VersionedTable:
         return version, values
 
     def publish(self, version: str) -> None:
-        pointer = self.spark.createDataFrame([(version,)], "version string")
-        pointer.coalesce(1).write.mode("overwrite").parquet(self.pointer_path)
-
-
-def null_count(df: DataFrame, column: str) -> int:
-    """Number of rows where ``column`` is NULL."""
-    return df.select(F.count_if(F.col(column).isNull()).alias("n")).first()["n"]
+        """Append a pointer to ``version``. Earlier pointers stay, so an interrupted
+        publication leaves the version before it in place."""
+        last = self._last_pointer()
+        pointer = self.spark.createDataFrame([(last["turn"] + 1 if last else 0, version)], self.POINTER_SCHEMA)
+        pointer.coalesce(1).write.mode("append").parquet(self.pointer_path)
