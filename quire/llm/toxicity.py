@@ -42,9 +42,10 @@ EDGE = LETTERS - 1
 REACH = 5  # a subsequence spans at most this many letters after its first
 DECAY = 0.7
 PENALTY = 1e-4
-LANDMARKS = 1024
+LANDMARKS = 512
 MAX_TRAINING_DOCUMENTS = 20_000
 MAX_TRAINING_WORDS = 40_000
+WORDS_PER_ROUND = 5_000
 MIN_SENTENCES = 5
 MIN_SENTENCES_PER_DOCUMENT = 0.02
 MIN_TOXIC_SHARE = 0.7
@@ -118,10 +119,10 @@ def landmark_table(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     known, rows = np.unique(numbers, return_inverse=True)
     table = np.zeros((len(known) + 1, len(words)), np.float32)
     np.add.at(table, (rows + 1, owners), weights)
-    table /= np.sqrt(np.bincount(owners, weights**2, len(words))) + 1e-6
+    table /= (np.sqrt(np.bincount(owners, weights**2, len(words))) + 1e-6).astype(np.float32)
     places = np.zeros(LETTERS**4, np.int32)
     places[known] = np.arange(1, len(known) + 1)
-    return table.astype(np.float32), places
+    return table, places
 
 
 def train_svm(x: np.ndarray, y: np.ndarray, steps: int = 30, penalty: float = PENALTY) -> tuple[np.ndarray, float]:
@@ -161,11 +162,11 @@ class WordModel:
         """Train on the more frequent harmless words, then again with those of the
         rest that the first machine comes closest to taking for insults."""
         insults = insults + with_insertions(insults)
-        some, rest = harmless[:MAX_TRAINING_WORDS // 4], harmless[MAX_TRAINING_WORDS // 4:]
+        some, rest = harmless[:WORDS_PER_ROUND], harmless[WORDS_PER_ROUND:]
         model = cls._train(insults, some, some)
         if rest:
             scores = model.score_words([w.encode() for w in rest])[0]
-            hardest = [rest[k] for k in np.argsort(-scores, kind="stable")[:MAX_TRAINING_WORDS // 4]]
+            hardest = [rest[k] for k in np.argsort(-scores, kind="stable")[:WORDS_PER_ROUND]]
             model = cls._train(insults, some + hardest, [w for pair in zip(hardest, some) for w in pair])
         return model
 
@@ -179,8 +180,8 @@ class WordModel:
         use = values > 1e-4 * values.max()
         to_features = vectors[:, use] / np.sqrt(values[use])
         words = insults + harmless
-        features = np.concatenate([subsequence_sums(words[k:k + 500], columns, places) @ to_features
-                                   for k in range(0, len(words), 500)])
+        features = np.concatenate([subsequence_sums(words[k:k + 200], columns, places) @ to_features
+                                   for k in range(0, len(words), 200)])
         weights, offset = train_svm(features, np.repeat([1.0, -1.0], [len(insults), len(harmless)]))
         return cls((columns @ (to_features @ weights)).astype(np.float32)[places], float(offset))
 
@@ -254,7 +255,7 @@ def training_words(docs: DataFrame, known: DataFrame) -> tuple[list[str], list[s
               .agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("clean")))
     insult = ((F.col("toxic") >= max(MIN_SENTENCES, MIN_SENTENCES_PER_DOCUMENT * n_toxic))
               & (F.col("toxic") > MIN_TOXIC_SHARE * (F.col("toxic") + F.col("clean"))))
-    insults = counts.where(insult).orderBy(F.desc("toxic"), "word").limit(MAX_TRAINING_WORDS // 4).toPandas()
+    insults = counts.where(insult).orderBy(F.desc("toxic"), "word").limit(WORDS_PER_ROUND).toPandas()
     harmless = counts.where(~insult & (F.col("clean") > 0)).orderBy(F.desc("clean"), "word").limit(MAX_TRAINING_WORDS).toPandas()
     return insults["word"].tolist(), harmless["word"].tolist()
 
