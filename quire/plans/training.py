@@ -224,6 +224,7 @@ training_set_model_v1_job = training_set_job("model_v1")
 training_set_model_v2_job = training_set_job("model_v2")
 training_set_model_v3_job = training_set_job("model_v3")
 training_set_model_v4_job = training_set_job("model_v4")
+training_set_model_v3_strict_job = training_set_job("model_v3", strict=True)
 training_set_model_v4_strict_job = training_set_job("model_v4", strict=True)
 
 
@@ -270,6 +271,7 @@ TRAINING_SET_MODEL_V1_SQL = training_set_sql("model_v1")
 TRAINING_SET_MODEL_V2_SQL = training_set_sql("model_v2")
 TRAINING_SET_MODEL_V3_SQL = training_set_sql("model_v3")
 TRAINING_SET_MODEL_V4_SQL = training_set_sql("model_v4")
+TRAINING_SET_MODEL_V3_STRICT_SQL = training_set_sql("model_v3", strict=True)
 TRAINING_SET_MODEL_V4_STRICT_SQL = training_set_sql("model_v4", strict=True)
 
 RATING_FEATURE_FRAME_SQL = f"""
