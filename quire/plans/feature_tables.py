@@ -194,7 +194,7 @@ def high_water_bounds_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- incremental refresh
 
 
-def rows_for_range(src: SourceFrames, table: FeatureTable, start: str, end: str) -> DataFrame:
+def rows_for_range(src: SourceFrames, table: FeatureTable, start: str, end: str | None) -> DataFrame:
     """The table's rows with time in ``[start, end)``, each computed with its
     full lookback: only ratings from ``start - window`` on are read."""
     lookback_start = instant_micros(start) - (table.lookback_days + 1) * MICROS_PER_DAY

@@ -40,3 +40,27 @@ class SourceFrames:
     @cached_property
     def clean_users(self) -> DataFrame:
         return cleaning.clean_users(self.users, self.ratings)
+
+
+class CatalogFrames(SourceFrames):
+    """The same frames from the published tables of a catalog database, where books
+    and users are stored cleaned."""
+
+    def __init__(self, spark: SparkSession, database: str):
+        self.spark = spark
+        self.database = database
+
+    def _table(self, name: str) -> DataFrame:
+        return tables.read_catalog_table(self.spark, f"`{self.database}`.`{name}`")
+
+    @cached_property
+    def ratings(self) -> DataFrame:
+        return self._table(tables.RATINGS).select(*cleaning.RATING_COLUMNS)
+
+    @cached_property
+    def clean_books(self) -> DataFrame:
+        return self._table(tables.BOOKS)
+
+    @cached_property
+    def clean_users(self) -> DataFrame:
+        return self._table(tables.USERS)
