@@ -6,6 +6,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quire.llm import (decontamination, exact_dedup, licences, masked_lm, near_duplicates, pieces, quality, sharding,
@@ -91,6 +92,20 @@ def test_language_model_prefers_text_in_order(spark):
     assert (got[1001].n_words, got[1001].log_probability, got[1001].per_word) == (0, 0.0, None)
 
 
+def test_language_model_scores_rare_words_as_themselves(spark, monkeypatch):
+    draw = random.Random(4)
+    rows = [(k, " ".join(f"word{draw.randrange(3000)}" for _ in range(100))) for k in range(400)]
+    rows.append((1000, " ".join(f"gibber{k}" for k in range(100))))  # made-up words that no other text holds
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.per_word for r in masked_lm.pseudo_likelihood(table).collect()}
+    assert got[1000] < min(got[k] for k in range(400)) - 1
+    monkeypatch.setattr(masked_lm, "HELD_WORDS", 100)
+    joined = {r.doc_id: r.per_word for r in masked_lm.pseudo_likelihood(table).collect()}
+    assert joined == pytest.approx(got, abs=0.01)
+    many = spark.range(1).select(F.lit(1).alias("id"), F.expr("concat_ws(' ', transform(sequence(1, 200000), k -> concat('w', k)))").alias("text"))
+    assert masked_lm.Vocabulary.of(many).side > masked_lm.Vocabulary.of(table).side
+
+
 def test_pieces_equal_the_library(docs):
     from sentencepiece import SentencePieceProcessor
 
