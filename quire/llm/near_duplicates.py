@@ -16,9 +16,10 @@ sets' Jaccard similarity is at least 0.8. A shorter text is one shingle.
    shingles early enough to be similar at all (prefix filtering, which is exact). No
    pair of a common bucket that would join two groups is left out.
 
-The group of a document is the connected component of its links. Links between
-texts that are already in one group are not all listed, since their number
-grows with the square of the group.
+The group of a document is the connected component of its links. Similar texts are
+always in one group, so links are counted there: groups are cut into blocks, and
+each two blocks are compared as a whole, which gives every text's number of similar
+texts without listing the pairs. Copies take no part in this.
 
 Defined results: NULL and wordless texts are alone in their group; repeated rows
 fall into one class; documents with NULL ids take part and read back as NULL.
@@ -44,6 +45,8 @@ WORDS_PER_SHINGLE = 5
 THRESHOLD = 0.8
 RECALL = 0.999
 CROWDED = 64  # members of a bucket beyond which pairs are found through rare shingles
+BLOCK = 1024  # texts of a group that are compared with others at once
+COLUMNS = 2048  # shingles that are compared at once
 UNRELATED = 0.4  # pairs up to this similarity should rarely meet
 
 
@@ -177,9 +180,62 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .where(jaccard(word_hashes(F.col("text_a")), word_hashes(F.col("text_b"))) >= THRESHOLD).select("a", "b").distinct())
 
 
+def similar_sets(first: list[np.ndarray], second: list[np.ndarray]) -> np.ndarray:
+    """Whether each of the first sets (rows) is similar enough to each of the second."""
+    sizes = np.array([len(x) for x in first + second])
+    owners = np.repeat(np.arange(len(sizes)), sizes)
+    _, numbers, holders = np.unique(np.concatenate(first + second), return_inverse=True, return_counts=True)
+    shared = np.flatnonzero(holders[numbers] > 1)
+    shared = shared[np.argsort(numbers[shared], kind="stable")]
+    owners, numbers = owners[shared], np.cumsum(np.diff(numbers[shared], prepend=-1) > 0) - 1
+    common = np.zeros((len(first), len(second)), np.float32)
+    for start in range(0, numbers[-1] + 1 if len(numbers) else 0, COLUMNS):
+        a, b = np.searchsorted(numbers, (start, start + COLUMNS))
+        held = np.zeros((len(sizes), COLUMNS), np.float32)
+        held[owners[a:b], numbers[a:b] - start] = 1
+        common += held[:len(first)] @ held[len(first):].T
+    common = common.astype(np.float64)
+    return common / (sizes[:len(first), None] + sizes[len(first):] - common) >= THRESHOLD
+
+
+def link_counts(members: DataFrame, links: DataFrame, texts: DataFrame) -> DataFrame:
+    """``(node, links)``: the number of similar texts of every member ``(node, group)``
+    of a group, given links ``(a, b)`` that connect the groups."""
+    pairs = links.select(F.least("a", "b").alias("node"), F.greatest("a", "b").alias("other")).distinct()
+    known = pairs.join(members, "node").groupBy("group").agg(F.count(F.lit(1)).alias("known"))
+    sized = members.join(members.groupBy("group").agg(F.count(F.lit(1)).alias("size")).join(known, "group"), "group")
+    complete = F.col("known") == F.col("size") * (F.col("size") - 1) / 2
+    blocks = F.ceil(F.col("size") / BLOCK)
+    open_ = (sized.where(~complete).withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+             .join(texts, "node").select("node", "group", "block", "blocks", shingle_sets(word_hashes(F.col("text"))).alias("set")))
+    met = (open_.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+           .select("group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "set"))
+
+    def count(table: pa.Table) -> pa.Table:
+        nodes, block = table["node"].to_numpy(), table["block"].to_numpy()
+        values = table["set"].combine_chunks()
+        values = pa.concat_arrays(values.chunks) if isinstance(values, pa.ChunkedArray) else values
+        flat, bounds = _flat_lists(values)
+        sets = [flat[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+        low, high = np.flatnonzero(block == table["low"][0].as_py()), np.flatnonzero(block == table["high"][0].as_py())
+        found = np.zeros(len(nodes), np.int64)
+        if len(low) and len(high):
+            similar = similar_sets([sets[k] for k in low], [sets[k] for k in high])
+            found[low] = similar.sum(1)
+            if table["low"][0] == table["high"][0]:
+                found -= 1
+            else:
+                found[high] = similar.sum(0)
+        return pa.table({"node": nodes, "links": found})
+
+    counted = (met.groupBy("group", "low", "high").applyInArrow(count, "node long, links long")
+               .groupBy("node").agg(F.sum("links").alias("links")))
+    return sized.where(complete).select("node", (F.col("size") - 1).alias("links")).unionByName(counted)
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, class_id, links)`` for every document: the smallest id of its group of
-    near duplicates and the number of other texts it was verified to be similar to."""
+    near duplicates and the number of other texts that are similar to its own."""
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     signed = stored(signatures(rows, *choose_bands()), "signatures")
     nodes = stored(signed.groupBy("class").agg(F.min("id").alias("first_id"), F.any_value("bands").alias("bands"))
@@ -218,7 +274,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     every = links.unionByName(more)
     groups = connected_components(every)
-    counts = every.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("links"))
+    counts = link_counts(groups.distinct(), every, texts)
     members = nodes.select("class", "node", "first_id").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     names = members.groupBy("group").agg(F.min("first_id").alias("class_id"))
     by_class = members.join(names, "group").join(counts, "node", "left").select("class", "class_id", F.coalesce("links", F.lit(0)).alias("links"))

@@ -65,6 +65,21 @@ def test_near_duplicates(docs):
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == TEXTS.keys() - {1, 2, 10}
 
 
+def test_near_duplicates_count_every_similar_text(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 16)
+    draw, texts = random.Random(6), []
+    for k in range(90):
+        words = prose(50, 150).split()
+        for at in draw.sample(range(150), k % 4):
+            words[at] = f"other{k}"
+        texts.append(" ".join(words + [f"end{k}"]))
+    sets = [{tuple(t.split()[k:k + 5]) for k in range(len(t.split()) - 4)} for t in texts]
+    want = {k: sum(len(a & b) >= 0.8 * len(a | b) for b in sets) - 1 for k, a in enumerate(sets)}
+    rows = spark.createDataFrame(list(enumerate(texts)) + [(1000, texts[0])], "doc_id long, text string")
+    got = {r.doc_id: (r.class_id, r.links) for r in near_duplicates.near_duplicate_groups(rows).collect()}
+    assert got == {k: (0, n) for k, n in [*want.items(), (1000, want[0])]} and len(set(want.values())) > 1
+
+
 def test_shards_are_even_and_stable(docs):
     names = [f"s{k}" for k in range(10)]
     table = sharding.lookup_table(names, 1009)
