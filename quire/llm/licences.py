@@ -7,9 +7,9 @@ similar line. A file named like a licence file states the licence of its folder;
 files without a licence of their own inherit from the nearest folder above them
 that states one.
 
-Only template words can add to a similarity, so a line's similarity is bounded by the
-share of its weight that lies on such words; lines below the threshold by that
-bound are left out before templates are compared.
+Only template words can add to a similarity; all other words of a line lower it by
+their weight, which is 1 at least. Lines that stay below the threshold even so are
+left out before the weights of their other words are looked up.
 
 Defined results: NULL and empty texts have no licence of their own and may inherit;
 a NULL path neither states nor inherits; rows with equal paths are one file with
@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.llm.text import words
+from quire.session import stored
 
 MIN_SIMILARITY = 0.6
 LICENCE_FILE = r"(?i)^(licen[sc]e|copying|notice|unlicense)([.-].*)?$"
@@ -61,11 +62,11 @@ def own_licences(files: DataFrame, path_col: str, text_col: str, templates: dict
     sentences = [(name, _plain(s)) for name, group in templates.items() for s in group]
     vocabulary = sorted({w for _, terms in sentences for w in terms})
     known = F.array(*[F.lit(w) for w in vocabulary])
-    held = files.select(F.explode(F.array_union(F.array_intersect(words(F.col(text_col)), known), F.array(F.lit("")))).alias("word"))
-    counts = {r["word"]: r["n"] for r in held.groupBy("word").agg(F.count(F.lit(1)).alias("n")).collect()}
-    n_files = counts.pop("", 0)
-    weight = {w: math.log((1 + n_files) / (1 + counts.get(w, 0))) + 1 for w in vocabulary}
-    unseen = math.log(1 + n_files) + 1
+    held = files.select(F.explode(F.array_union(words(F.col(text_col)), F.array(F.lit("")))).alias("word"))
+    counts = stored(held.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "files_by_word")
+    few = {r["word"]: r["n"] for r in counts.where(F.col("word").isin("", *vocabulary)).collect()}
+    n_files = few.pop("", 0)
+    weight = {w: math.log((1 + n_files) / (1 + few.get(w, 0))) + 1 for w in vocabulary}
 
     def dot(terms: Column, chosen: list[str]) -> Column:
         """Summed squared weights of the chosen words that the line holds."""
@@ -76,13 +77,19 @@ def own_licences(files: DataFrame, path_col: str, text_col: str, templates: dict
              .select("path", F.array_distinct(words(F.col("line"))).alias("terms"))
              .withColumn("shared", F.array_intersect("terms", known)).where(F.size("shared") > 0)
              .withColumn("weight_shared", F.aggregate("shared", F.lit(0.0), lambda a, w: a + F.element_at(squares, w)))
-             .withColumn("weight_all", F.col("weight_shared") + (F.size("terms") - F.size("shared")) * F.lit(unseen**2))
-             .where(F.col("weight_shared") >= F.lit(MIN_SIMILARITY**2) * F.col("weight_all")))
-    matches = F.array(*[
-        F.struct((dot(F.col("shared"), terms) / (F.sqrt("weight_all") * F.lit(_norm([weight[w] for w in terms])))).alias("similarity"),
-                 F.lit(name).alias("licence")) for name, terms in sentences])
-    return (lines.select("path", F.array_max(matches).alias("found")).where(F.col("found.similarity") >= MIN_SIMILARITY)
-            .groupBy("path").agg(F.max("found").alias("found")))
+             .withColumn("others", F.array_sort(F.array_except("terms", known)))
+             .where(F.col("weight_shared") >= F.lit(MIN_SIMILARITY**2) * (F.col("weight_shared") + F.size("others"))))
+    matches = F.array(*[F.struct((dot(F.col("shared"), terms) / F.lit(_norm([weight[w] for w in terms]))).alias("common"),
+                                 F.lit(name).alias("licence")) for name, terms in sentences])
+    close = stored(lines.select("path", "others", "weight_shared", F.array_max(matches).alias("best"))
+                   .where(F.col("best.common") >= MIN_SIMILARITY * F.sqrt(F.col("weight_shared") + F.size("others"))), "licence_lines")
+    squared = F.pow(F.log((1 + n_files) / (1 + F.col("n"))) + 1, F.lit(2))
+    weights = (close.select("others").distinct().select("others", F.explode("others").alias("word")).join(counts, "word")
+               .groupBy("others").agg(F.sum(squared).alias("weight_others")))
+    similarity = F.col("best.common") / F.sqrt(F.col("weight_shared") + F.coalesce("weight_others", F.lit(0.0)))
+    return (close.join(weights, "others", "left")
+            .select("path", F.struct(similarity.alias("similarity"), F.col("best.licence").alias("licence")).alias("found"))
+            .where(F.col("found.similarity") >= MIN_SIMILARITY).groupBy("path").agg(F.max("found").alias("found")))
 
 
 def _folder(path: Column) -> Column:

@@ -98,6 +98,13 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
                    "a/b/c/d/y.py": ("Proprietary", "inherited"), "a/z.py": ("Apache-2.0", "own"), "q/w.py": (None, "none"), None: (None, "none")}
 
 
+def test_common_words_around_a_licence_weigh_little(spark):
+    files = [(f"n/{k}.txt", f"Notes for all of Acme Corp\nCopyright 2021, part {k}") for k in range(300)]
+    files.append(("m/x.py", "Copyright 2021 Acme Corp. All rights reserved."))
+    got = {r.path: r.licence for r in licences.scan_licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert got.pop("m/x.py") == "Proprietary" and set(got.values()) == {None}
+
+
 def test_language_model_prefers_text_in_order(spark):
     line = "one two three four five six seven eight nine ten".split()
     mixed = random.Random(3).sample(line, len(line))
