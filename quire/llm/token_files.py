@@ -48,7 +48,6 @@ class ByteTokenizer:
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_buffer(definition)
-        self.library.encode_special_tokens = True
         self.dtype = np.uint16 if self.library.get_vocab_size() <= 2**16 else np.uint32
         self._starts_with_space = np.zeros(self.library.get_vocab_size(), bool)
         self._starts_with_space[[i for name, i in self.library.get_vocab().items() if name.startswith("Ġ")]] = True

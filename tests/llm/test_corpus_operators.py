@@ -141,7 +141,6 @@ def test_token_files_round_trip(docs, tmp_path):
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE))
-    library.encode_special_tokens = True
     parts = token_files.write_token_files(docs, str(tmp_path), token_files.read_tokenizer())
     got, start = {r.doc_id: r for r in token_files.read_token_files(parts, str(tmp_path)).collect()}, 0
     for k in sorted(TEXTS):
