@@ -7,9 +7,9 @@ inside a word are skipped, digits that stand for letters are read as letters, an
 letters spelled out one by one are read as one word.
 
 Training reads the sentences of labelled documents. A word is taken as an insult
-when a noticeable number of sentences hold it and most of them stand in toxic
-documents, and as harmless when it occurs in others; insults are also shown with
-an inserted letter. A linear support vector
+when most documents that hold it are toxic, and so many that chance would not give
+one such word among all. It is taken as harmless when it occurs in others and is
+not mostly in toxic ones; insults are also shown with an inserted letter. A linear support vector
 machine is trained on their similarities to landmark words. Since every
 similarity is a sum over shared subsequences, the trained machine folds into one
 table with a weight per subsequence, and scoring a word is a few look-ups.
@@ -23,6 +23,7 @@ not 0 or 1 are ignored; without labelled toxic documents every score is 0.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -46,8 +47,7 @@ LANDMARKS = 512
 MAX_TRAINING_DOCUMENTS = 20_000
 MAX_TRAINING_WORDS = 40_000
 WORDS_PER_ROUND = 5_000
-MIN_SENTENCES = 5
-MIN_SENTENCES_PER_DOCUMENT = 0.02
+MIN_DOCUMENTS = 5
 MIN_TOXIC_SHARE = 0.7
 LONGEST_WORD = 64
 LOWEST = -2.0
@@ -245,18 +245,25 @@ def training_words(docs: DataFrame, known: DataFrame) -> tuple[list[str], list[s
     most frequent first.
 
     ``known`` has at most ``MAX_TRAINING_DOCUMENTS`` rows ``(id, label)``. A sentence
-    that several documents share counts once.
+    that several documents share counts for one of them.
     """
-    n_toxic = known.where("label = 1").count()
+    toxic_share = known.agg(F.avg("label")).first()[0] or 0.0
     sentences = (docs.join(F.broadcast(known), "id")
-                 .select("label", F.explode(F.split(F.lower("text"), r"[.!?\n]+")).alias("sentence")).distinct())
-    counts = (sentences.select("label", F.explode(F.array_distinct(F.split("sentence", r"[^\p{L}]+"))).alias("word"))
-              .where(F.length("word") > 2).groupBy("word")
+                 .select("label", "id", F.explode(F.split(F.lower("text"), r"[.!?\n]+")).alias("sentence"))
+                 .groupBy("label", "sentence").agg(F.min("id").alias("id")))
+    counts = (sentences.select("label", "id", F.explode(F.array_distinct(F.split("sentence", r"[^\p{L}]+"))).alias("word"))
+              .where(F.length("word") > 2).distinct().groupBy("word")
               .agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("clean")))
-    insult = ((F.col("toxic") >= max(MIN_SENTENCES, MIN_SENTENCES_PER_DOCUMENT * n_toxic))
-              & (F.col("toxic") > MIN_TOXIC_SHARE * (F.col("toxic") + F.col("clean"))))
+    counts = stored(counts, "training_words")
+    n = F.col("toxic") + F.col("clean")
+    mostly_toxic = F.col("toxic") > F.greatest(F.lit(MIN_TOXIC_SHARE), F.lit(toxic_share)) * n
+    # Chernoff's bound on the log of the chance that so many of n documents are toxic.
+    chance = (F.col("toxic") * F.log(F.lit(toxic_share) * n / F.col("toxic"))
+              + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.lit(1 - toxic_share) * n / F.col("clean"))).otherwise(0.0))
+    tested = counts.where(n >= MIN_DOCUMENTS).count()
+    insult = mostly_toxic & (F.col("toxic") >= MIN_DOCUMENTS) & (chance < -math.log(max(1, tested)))
     insults = counts.where(insult).orderBy(F.desc("toxic"), "word").limit(WORDS_PER_ROUND).toPandas()
-    harmless = counts.where(~insult & (F.col("clean") > 0)).orderBy(F.desc("clean"), "word").limit(MAX_TRAINING_WORDS).toPandas()
+    harmless = counts.where(~mostly_toxic & (F.col("clean") > 0)).orderBy(F.desc("clean"), "word").limit(MAX_TRAINING_WORDS).toPandas()
     return insults["word"].tolist(), harmless["word"].tolist()
 
 

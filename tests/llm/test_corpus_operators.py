@@ -168,6 +168,15 @@ def test_toxicity_finds_insults_with_inserted_letters(spark, docs, labels):
     assert toxicity.toxicity_scores(docs, labels).count() == len(TEXTS)
 
 
+def test_toxicity_learns_many_rare_insults(spark):
+    draw = random.Random(8)
+    insults = ["".join(draw.choices("bcfgjqwxyz", k=8)) for _ in range(100)]  # invented insults
+    rows = [(k, prose(k, 30) + (f" {insults[k // 4 % 100]}." if k % 4 == 0 else ".")) for k in range(6000)]
+    known = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(6000)], "doc_id long, toxic int")
+    got = toxicity.toxicity_scores(spark.createDataFrame(rows, "doc_id long, text string"), known).where("held_out").collect()
+    assert np.mean([r.predicted == (r.doc_id % 4 == 0) for r in got]) > 0.95
+
+
 def test_pipeline_stages_keep_the_columns(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     columns = docs.columns
