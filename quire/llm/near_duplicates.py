@@ -253,7 +253,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     wanted = nodes.join(shared.select("node").distinct(), "node").select(F.col("class").alias("wanted"), "first_id", "node")
     texts = stored(rows.withColumn("class", _text_class("text"))
                    .join(wanted, (F.col("class") == F.col("wanted")) & F.col("id").eqNullSafe(F.col("first_id")))
-                   .select("node", "text"), "candidate_texts")
+                   .select("node", "text").dropDuplicates(["node"]), "candidate_texts")
     links = stored(verified(led, texts), "leader_links")
 
     groups = connected_components(links)

@@ -80,6 +80,27 @@ def test_near_duplicates_count_every_similar_text(spark, monkeypatch):
     assert got == {k: (0, n) for k, n in [*want.items(), (1000, want[0])]} and len(set(want.values())) > 1
 
 
+def test_near_duplicates_in_crowded_buckets_with_repeated_rows(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CROWDED", 1)
+    draw, texts = random.Random(7), []
+    for pair in range(40):
+        base = prose(60, 200).split()
+        base[draw.randrange(200)] = f"pair{pair}"
+        for side in "ab":
+            words = base[:]
+            for at in draw.sample(range(200), 2):
+                words[at] = f"{side}{pair}"
+            texts.append(" ".join(words))
+    sets = [{tuple(t.split()[k:k + 5]) for k in range(196)} for t in texts]
+    similar = [[j for j, b in enumerate(sets) if len(a & b) >= 0.8 * len(a | b)] for a in sets]
+    want = list(range(len(texts)))
+    for _ in texts:
+        want = [min(want[j] for j in near) for near in similar]
+    rows = spark.createDataFrame(list(enumerate(texts)) * 4, "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_groups(rows).collect()}
+    assert got == dict(enumerate(want)) and len(set(want)) > 5
+
+
 def test_shards_are_even_and_stable(docs):
     names = [f"s{k}" for k in range(10)]
     table = sharding.lookup_table(names, 1009)
