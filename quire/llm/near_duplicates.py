@@ -233,12 +233,11 @@ def link_counts(members: DataFrame, links: DataFrame, texts: DataFrame) -> DataF
     return sized.where(complete).select("node", (F.col("size") - 1).alias("links")).unionByName(counted)
 
 
-def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, class_id, links)`` for every document: the smallest id of its group of
-    near duplicates and the number of other texts that are similar to its own."""
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+def _grouped_classes(rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """For rows ``(id, text)``: their signatures, the classes with their groups, the
+    verified links and the texts of all classes that have any candidate."""
     signed = stored(signatures(rows, *choose_bands()), "signatures")
-    nodes = stored(signed.groupBy("class").agg(F.min("id").alias("first_id"), F.any_value("bands").alias("bands"))
+    nodes = stored(signed.groupBy("class").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.any_value("bands").alias("bands"))
                    .withColumn("node", F.monotonically_increasing_id()), "classes")
 
     entries = nodes.select("node", F.explode("bands").alias("bucket"))
@@ -273,9 +272,18 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     more = stored(verified(apart.join(checked, ["a", "b"], "left_anti"), texts), "more_links")
 
     every = links.unionByName(more)
-    groups = connected_components(every)
-    counts = link_counts(groups.distinct(), every, texts)
-    members = nodes.select("class", "node", "first_id").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    groups = connected_components(every).distinct()
+    members = (nodes.select("class", "node", "first_id", "copies").join(groups, "node", "left")
+               .withColumn("alone", F.col("group").isNull()).withColumn("group", F.coalesce("group", "node")))
+    return signed, members, every, texts
+
+
+def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(id, class_id, links)`` for every document: the smallest id of its group of
+    near duplicates and the number of other texts that are similar to its own."""
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    signed, members, every, texts = _grouped_classes(rows)
+    counts = link_counts(members.where(~F.col("alone")).select("node", "group"), every, texts)
     names = members.groupBy("group").agg(F.min("first_id").alias("class_id"))
     by_class = members.join(names, "group").join(counts, "node", "left").select("class", "class_id", F.coalesce("links", F.lit(0)).alias("links"))
     grouped = signed.select("id", "class").join(by_class, "class").select("id", "class_id", "links")
@@ -284,9 +292,16 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with the document of the smallest id of each group; all without an id stay."""
-    dropped = near_duplicate_groups(docs, id_col, text_col).where(F.col(id_col) != F.col("class_id")).select(id_col).distinct()
-    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+    """``docs`` with one document of each group, that of the smallest id; wordless ones all stay."""
+    members = _grouped_classes(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))[1]
+    first = F.min(F.struct(F.col("first_id").isNull(), "first_id", "node"))["node"].alias("kept")
+    repeated = members.where(~F.col("alone") | (F.col("copies") > 1))
+    repeated = stored(repeated.join(repeated.groupBy("group").agg(first), "group")
+                      .select("class", "first_id", (F.col("node") == F.col("kept")).alias("kept")), "repeated_texts")
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col(id_col).alias("id"), _text_class(text_col).alias("class"))
+    chosen = rows.join(repeated.where("kept").withColumnRenamed("class", "wanted"),
+                       (F.col("class") == F.col("wanted")) & F.col("id").eqNullSafe(F.col("first_id"))).dropDuplicates(["class"])
+    return rows.join(repeated, "class", "left_anti").select("doc.*").unionByName(chosen.select("doc.*"))
 
 
 def near_duplicate_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,6 +65,12 @@ def test_near_duplicates(docs):
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == TEXTS.keys() - {1, 2, 10}
 
 
+def test_near_duplicates_are_dropped_by_text_and_id(spark):
+    rows = [(0, BASE), (1, BASE + " extra"), (1, prose(2)), (None, prose(5)), (None, prose(5) + " extra"), (None, prose(5))]
+    left = near_duplicates.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(left) == 3 and {(0, BASE), (1, prose(2))} < {tuple(r) for r in left}
+
+
 def test_near_duplicates_count_every_similar_text(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 16)
     draw, texts = random.Random(6), []
