@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quire.functions.columns import truncate_to_millis
+from quire.session import new_run_dir
 
 
 def millisecond_times(df: DataFrame) -> DataFrame:
@@ -48,9 +49,14 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def overwrite_table(spark: SparkSession, df: DataFrame, database: str, table: str) -> None:
-    """Create ``database`` if missing and replace ``database.table`` with ``df``."""
+    """Create ``database`` if missing and replace ``database.table`` with ``df``.
+
+    Every replacement has a folder of its own. Frames planned on the table before it keep
+    their rows, and files that an earlier session left behind are never in the way.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    df.write.mode("overwrite").format("parquet").saveAsTable(f"`{database}`.`{table}`")
+    path = f"{new_run_dir(spark, 'tables')}/{database}.{table}"
+    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(f"`{database}`.`{table}`")
 
 
 class VersionedTable:
