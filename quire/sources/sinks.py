@@ -127,3 +127,37 @@ class VersionedTable:
         last = self._last_pointer()
         pointer = self.spark.createDataFrame([(last["turn"] + 1 if last else 0, version)], self.POINTER_SCHEMA)
         pointer.coalesce(1).write.mode("append").parquet(self.pointer_path)
+
+
+class AppendedTable:
+    """A Parquet table that grows by whole batches. Readers see a batch once it is complete;
+    one that was interrupted stays invisible."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def _batches(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema("batch string").parquet(f"{self.root}/_batches")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
+    def is_new(self) -> bool:
+        return self._batches() is None
+
+    def read(self) -> DataFrame:
+        batches = self._batches()
+        if batches is None:
+            return self.spark.createDataFrame([], self.schema)
+        rows = self.spark.read.schema(f"{self.schema}, batch string").parquet(f"{self.root}/rows")
+        return rows.join(batches, "batch", "left_semi").drop("batch")
+
+    def append(self, df: DataFrame) -> None:
+        batch = uuid.uuid4().hex
+        columns = T.StructType.fromDDL(self.schema)
+        df.select(*[F.col(c.name).cast(c.dataType) for c in columns]).write.parquet(f"{self.root}/rows/batch={batch}")
+        self.spark.createDataFrame([(batch,)], "batch string").coalesce(1).write.mode("append").parquet(f"{self.root}/_batches")
