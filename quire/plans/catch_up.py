@@ -20,7 +20,7 @@ from quire.plans import feature_tables as ft
 from quire.plans.inputs import SourceFrames
 from quire.plans.serving import materialize
 from quire.session import stored
-from quire.sources.sinks import VersionedTable
+from quire.sources.sinks import KeyedTable
 
 # The column whose sum is reported for each table.
 TOTALS = {
@@ -81,8 +81,8 @@ def catch_up(spark: SparkSession, src: SourceFrames, root: str) -> DataFrame:
         else:
             ft.replace_dates(new_rows[name], table, table_path(root, name))
         after = read_feature_table(spark, root, name)
-        latest = VersionedTable(spark, f"{root}/latest/{name}")
-        materialize(latest, after if latest.current_version() is None else new_rows[name], table.key, table.time_col)
+        latest = KeyedTable(spark, f"{root}/latest/{name}", table.key)
+        materialize(latest, after if latest.read() is None else new_rows[name], table.time_col)
         report.append(after.agg(F.count(F.lit(1)).alias("rows_after"), F.sum(TOTALS[name]).alias("feature_total")).select(
             F.lit(name).alias("model_name"), F.date_from_unix_date(F.lit(day).cast("int")).alias("high_water_date"),
             F.lit(rows).cast("long").alias("rows_before"), "rows_after", "feature_total"))

@@ -104,14 +104,14 @@ DATE_PARTITION = "event_date"
 
 
 def with_date_partition(df: DataFrame, time_col: str) -> DataFrame:
-    """Add the UTC date partition column and cluster rows by (date, time).
+    """Add the UTC date partition column and bring the rows of a date together.
 
-    Range partitioning sends each writer task a contiguous run of dates, so a
-    date-partitioned write makes a few files per date instead of one per task
-    and date; a date with many rows still spreads over several tasks.
+    A date-partitioned write then makes a few files per date instead of one per task
+    and date. Rebalancing splits a date with many rows over several tasks, and needs
+    no sample of the rows, for which they would be computed twice.
     """
     dated = df.withColumn(DATE_PARTITION, F.date_from_unix_date(day_number(time_col).cast("int")))
-    return dated.repartitionByRange(DATE_PARTITION, time_col)
+    return dated.hint("rebalance", DATE_PARTITION)
 
 
 def publish_feature_table(spark: SparkSession, root: str, table: FeatureTable, df: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 A feature view is a keyed time series ``(key, time, features...)`` with a TTL.
 A feature set names the views a model reads. A training set attaches every
 view of a set to a spine of labelled events (by default every rating) as of
-each event's time, with one as-of sweep per entity (book, then reader).
+each event's time: histories with one as-of sweep per entity (book, then reader),
+views with one row per key with a plain join.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.columns import MICROS_PER_DAY, trimmed_whole_number
-from quire.operators.asof import AsOfSource, asof_join
+from quire.operators.asof import AsOfSource, asof_join, join_one_row_views
 from quire.operators.trailing import trailing_windows
 from quire.plans import cleaning, feature_tables as ft
 from quire.plans.inputs import SourceFrames
@@ -46,6 +47,7 @@ class FeatureView:
     build: Callable[[SourceFrames], DataFrame]
     rating_derived: bool = False
     event_window: EventWindow | None = None
+    one_row_per_key: bool = False
 
     @property
     def feature_names(self) -> list[str]:
@@ -65,7 +67,7 @@ FEATURE_VIEWS: dict[str, FeatureView] = {
     for v in [
         FeatureView("book_features", "isbn", "created_at",
                     (("Language", "language"), ("Category", "category")), 54_750,
-                    lambda s: s.clean_books),
+                    lambda s: s.clean_books, one_row_per_key=True),
         FeatureView("book_agg_rating_features", "isbn", "rating_timestamp",
                     (("avg_yr_book_rating", "avg_yr_book_rating"),
                      ("count_yr_book_rating", "count_yr_book_rating")), 54_750,
@@ -78,9 +80,9 @@ FEATURE_VIEWS: dict[str, FeatureView] = {
                     event_window=EventWindow(EVENT_CATEGORY, ft.YEAR_MICROS, "count_yr_category_rating",
                                              "avg_yr_category_rating")),
         FeatureView("user_features", "user_id", "signup_date", (("country", "country"),), 1_095,
-                    lambda s: s.clean_users),
+                    lambda s: s.clean_users, one_row_per_key=True),
         FeatureView("user_age_features", "user_id", "signup_date", (("bucketedAge", "bucketedAge"),), 1_095,
-                    lambda s: ft.bucketed_age(s.clean_users)),
+                    lambda s: ft.bucketed_age(s.clean_users), one_row_per_key=True),
         FeatureView("user_agg_rating_features", "user_id", "rating_timestamp",
                     (("avg_yr_user_rating", "avg_yr_user_rating"),
                      ("count_yr_user_rating", "count_yr_user_rating")), 1_095,
@@ -111,21 +113,24 @@ def feature_columns(set_name: str) -> list[str]:
 
 def attach_views(spine: DataFrame, time_col: str, views: list[FeatureView], src: SourceFrames,
                  strict_rating_views: bool = False) -> DataFrame:
-    """As-of join of ``views`` onto ``spine``: one sweep per entity key."""
+    """Attach ``views`` to ``spine`` as of its time: one sweep per entity key for histories,
+    and plain joins for views with one row per key."""
+    def source(v: FeatureView) -> AsOfSource:
+        return AsOfSource(
+            frame=v.frame(src),
+            keys=(v.key,),
+            time_col=v.time_col,
+            features=tuple(v.feature_names),
+            ttl_micros=None if v.ttl_days is None else v.ttl_days * MICROS_PER_DAY,
+            strict=strict_rating_views and v.rating_derived,
+        )
+
     out = spine
     for key in dict.fromkeys(v.key for v in views):
-        sources = [
-            AsOfSource(
-                frame=v.frame(src),
-                keys=(v.key,),
-                time_col=v.time_col,
-                features=tuple(v.feature_names),
-                ttl_micros=None if v.ttl_days is None else v.ttl_days * MICROS_PER_DAY,
-                strict=strict_rating_views and v.rating_derived,
-            )
-            for v in views if v.key == key
-        ]
-        out = asof_join(out, [key], time_col, sources)
+        histories = [source(v) for v in views if v.key == key and not v.one_row_per_key]
+        if histories:
+            out = asof_join(out, [key], time_col, histories)
+        out = join_one_row_views(out, key, time_col, [source(v) for v in views if v.key == key and v.one_row_per_key])
     return out
 
 

@@ -161,3 +161,55 @@ class AppendedTable:
         columns = T.StructType.fromDDL(self.schema)
         df.select(*[F.col(c.name).cast(c.dataType) for c in columns]).write.parquet(f"{self.root}/rows/batch={batch}")
         self.spark.createDataFrame([(batch,)], "batch string").coalesce(1).write.mode("append").parquet(f"{self.root}/_batches")
+
+
+class KeyedTable:
+    """A Parquet table that is updated by key, in buckets of a hash of the key.
+
+    An update rewrites only the buckets that its keys fall in. They are written to a folder of
+    their own and published together with one small file, so an interrupted update leaves
+    all rows as they were. One writer at a time.
+    """
+
+    POINTER_SCHEMA = "turn long, bucket int, version string"
+
+    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int = 16):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = key
+        self.buckets = buckets
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+
+    def versions(self) -> tuple[int, dict[int, str]]:
+        """The number of the last update and the folder that holds each bucket."""
+        try:
+            pointers = self.spark.read.schema(self.POINTER_SCHEMA).parquet(f"{self.root}/_current")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return -1, {}
+        found = pointers.groupBy("bucket").agg(F.max(F.struct("turn", "version")).alias("p")).select("bucket", "p.*").collect()
+        return max(r["turn"] for r in found), {r["bucket"]: r["version"] for r in found}
+
+    def read(self, buckets: Sequence[int] | None = None) -> DataFrame | None:
+        """All rows, or those of some buckets; None if nothing was ever stored there."""
+        _, versions = self.versions()
+        paths = [f"{self.root}/v={v}/bucket={b}" for b, v in sorted(versions.items()) if buckets is None or b in buckets]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def update(self, rows: DataFrame, merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
+        """Replace every bucket that ``rows`` fall in by ``merge(stored rows, new rows)``.
+
+        ``rows`` are read twice. The merged rows must keep at least one row per bucket.
+        """
+        touched = [r[0] for r in rows.select(self._bucket().alias("b")).distinct().collect()]
+        if not touched:
+            return
+        turn, _ = self.versions()
+        version = uuid.uuid4().hex
+        merged = merge(self.read(touched), rows).withColumn("bucket", self._bucket())
+        merged.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{self.root}/v={version}")
+        pointers = self.spark.createDataFrame([(turn + 1, b, version) for b in touched], self.POINTER_SCHEMA)
+        pointers.coalesce(1).write.mode("append").parquet(f"{self.root}/_current")

@@ -14,18 +14,18 @@ from quire.plans.inputs import SourceFrames
 from quire.plans.serving import materialize
 from quire.session import new_run_dir
 from quire.sources import streams
-from quire.sources.sinks import VersionedTable
+from quire.sources.sinks import KeyedTable
 from quire.streaming.decode import decode_ratings
 from quire.streaming.jobs import (STORE_COLUMNS, STORE_SCHEMA, STREAM_PUSH_LATEST_WINDOWS_SQL, LatestWindowPush, conform,
                                   day_windows, run_available_batches)
 
 
-def feed_from_batch(store: VersionedTable, ratings: DataFrame) -> None:
+def feed_from_batch(store: KeyedTable, ratings: DataFrame) -> None:
     """Merge every reader's newest trailing-day row into ``store``."""
-    materialize(store, conform(ft.agg_user_features_1d(ratings), STORE_SCHEMA), "user_id", "rating_timestamp")
+    materialize(store, conform(ft.agg_user_features_1d(ratings), STORE_SCHEMA), "rating_timestamp")
 
 
-def feed_from_stream(store: VersionedTable, raw: DataFrame, checkpoint: str) -> None:
+def feed_from_stream(store: KeyedTable, raw: DataFrame, checkpoint: str) -> None:
     """Push the closed day windows of the raw rating stream into ``store``."""
     run_available_batches(day_windows(decode_ratings(raw)), LatestWindowPush(store), checkpoint)
 
@@ -33,7 +33,7 @@ def feed_from_stream(store: VersionedTable, raw: DataFrame, checkpoint: str) ->
 def live_and_batch_reader_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after the batch history and then the stream were merged into it."""
     run = new_run_dir(spark, "live_and_batch_reader_store")
-    store = VersionedTable(spark, f"{run}/store")
+    store = KeyedTable(spark, f"{run}/store", "user_id")
     feed_from_batch(store, SourceFrames(spark, data_dir).ratings)
     feed_from_stream(store, streams.rating_stream(spark, data_dir), f"{run}/checkpoint")
     return store.read().select(*STORE_COLUMNS)

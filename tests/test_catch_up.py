@@ -7,7 +7,7 @@ import pytest
 from quire.plans import catch_up, cleaning, feature_tables as ft
 from quire.plans.inputs import SourceFrames
 from quire.session import new_run_dir
-from quire.sources.sinks import VersionedTable
+from quire.sources.sinks import KeyedTable
 from tests.oracle import normalize, spark_rows
 
 
@@ -29,7 +29,7 @@ def test_tables_continue_from_where_they_stopped(spark, odd):
         want = table.build(whole)
         got = catch_up.read_feature_table(spark, root, name).select(*want.columns)
         assert normalize(spark_rows(got)) == normalize(spark_rows(want)), name
-        latest = VersionedTable(spark, f"{root}/latest/{name}").read()
+        latest = KeyedTable(spark, f"{root}/latest/{name}", table.key).read()
         assert latest.count() == want.where(f"{table.time_col} is not null").select(table.key).distinct().count()
 
 

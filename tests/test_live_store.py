@@ -3,7 +3,7 @@
 from quire.plans.inputs import SourceFrames
 from quire.session import new_run_dir
 from quire.sources import streams
-from quire.sources.sinks import VersionedTable
+from quire.sources.sinks import KeyedTable
 from quire.streaming import live_store
 from tests.oracle import assert_same, normalize, spark_rows
 
@@ -14,7 +14,7 @@ def test_store_matches_sql(spark, sf001):
 
 def test_pushing_the_stream_again_changes_nothing(spark, odd):
     run = new_run_dir(spark, "live_store_test")
-    store = VersionedTable(spark, f"{run}/store")
+    store = KeyedTable(spark, f"{run}/store", "user_id")
     live_store.feed_from_batch(store, SourceFrames(spark, odd).ratings)
     live_store.feed_from_stream(store, streams.rating_stream(spark, odd), f"{run}/first")
     once = normalize(spark_rows(store.read()))

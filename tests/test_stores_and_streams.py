@@ -4,7 +4,10 @@ from pathlib import Path
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from quire.functions.columns import trimmed_whole_number
+from quire.operators.store import merge_latest
 from quire.plans import feature_tables, serving
 from quire.plans.inputs import SourceFrames
 from quire.session import new_run_dir
@@ -70,7 +73,7 @@ def test_refresh_merges_the_overlap_hour_and_blocks_on_null_keys(spark, sf001, m
     src, day = SourceFrames(spark, sf001), "2022-12-31T00:00:00"
     root = new_run_dir(spark, "refresh_test")
     assert [r.status for r in serving.gated_daily_refresh(spark, src, day, root).collect()] == ["ok"] * 3
-    got = {r.user_id for r in sinks.VersionedTable(spark, f"{root}/latest/agg_user_features_1d").read().collect()}
+    got = {r.user_id for r in sinks.KeyedTable(spark, f"{root}/latest/agg_user_features_1d", "user_id").read().collect()}
     rated = src.ratings.where("rating_timestamp >= '2022-12-30 23:00:00' and rating_timestamp < '2023-01-01'")
     assert got == {r.user_id for r in rated.select("user_id").distinct().collect()}
 
@@ -79,4 +82,32 @@ def test_refresh_merges_the_overlap_hour_and_blocks_on_null_keys(spark, sf001, m
                         lambda s, t, a, b: whole(s, t, a, b).selectExpr(*[f"cast(null as {k}) {c}" if c == t.key else c for c, k in whole(s, t, a, b).dtypes]))
     root = new_run_dir(spark, "refresh_test")
     assert [r.status for r in serving.gated_daily_refresh(spark, src, day, root).collect()] == ["failed", "skipped", "skipped"]
-    assert sinks.VersionedTable(spark, f"{root}/latest/agg_user_features_1d").read() is None
+    assert sinks.KeyedTable(spark, f"{root}/latest/agg_user_features_1d", "user_id").read() is None
+
+
+def keep_newest(old, new):
+    return merge_latest(old, new, ["id"], "t")
+
+
+def test_update_of_one_key_writes_one_bucket_and_survives_an_interruption(spark, tmp_path, monkeypatch):
+    store = sinks.KeyedTable(spark, str(tmp_path), "id")
+    assert store.read() is None
+    store.update(spark.range(200).withColumn("t", F.lit(1)), keep_newest)
+    turn, before = store.versions()
+    one = spark.createDataFrame([(7, 2)], "id long, t int")
+    store.update(one, keep_newest)
+    after = store.versions()[1]
+    assert len([b for b in before if before[b] != after[b]]) == 1
+    assert len(list(tmp_path.glob(f"v={after[next(b for b in before if before[b] != after[b])]}/bucket=*"))) == 1
+    assert {r.id: r.t for r in store.read().collect()} == {k: 2 if k == 7 else 1 for k in range(200)}
+
+    def interrupted(*_):
+        raise OSError("interrupted")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(spark, "createDataFrame", interrupted)
+        with pytest.raises(OSError):
+            store.update(one.withColumn("t", F.lit(3)), keep_newest)
+    assert store.versions() == (turn + 1, after) and store.read().where("t = 3").count() == 0
+    store.update(one.limit(0), keep_newest)
+    assert store.read().count() == 200

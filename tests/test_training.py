@@ -2,7 +2,7 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
-from quire.operators.asof import AsOfSource, asof_join
+from quire.operators.asof import AsOfSource, asof_join, join_one_row_views
 from quire.plans import training
 from quire.plans.inputs import SourceFrames
 from tests.oracle import assert_same
@@ -35,6 +35,24 @@ def test_asof_newest_null_row_is_not_filled(spark):
     assert [r.x for r in out] == [None, None]
 
 
+@pytest.mark.parametrize("strict", [False, True])
+def test_plain_join_of_one_row_views_equals_the_sweep(spark, strict):
+    feats = spark.createDataFrame([(k, _d(k % 7) if k % 5 else None, None if k % 3 == 0 else str(k)) for k in range(30)]
+                                  + [(None, _d(1), "x")], "k long, f timestamp, x string")
+    spine = spark.createDataFrame([(k % 35, _d(d)) for k in range(40) for d in range(9)] + [(None, _d(2)), (1, None)], "k long, t timestamp")
+    src = AsOfSource(feats, ("k",), "f", ("x",), ttl_micros=3 * DAY, strict=strict)
+    plain, swept = (sorted(map(repr, join(spine, "k" if join is join_one_row_views else ["k"], "t", [src]).collect()))
+                    for join in (join_one_row_views, asof_join))
+    assert plain == swept
+
+
+def test_views_with_one_row_per_key_need_no_sweep(spark, sf001):
+    src = SourceFrames(spark, sf001)
+    src.clean_books, src.clean_users = src.clean_books.limit(10**6), src.clean_users.limit(10**6)
+    plan = training.training_set(src, "model_v1")._jdf.queryExecution().executedPlan().toString()
+    assert "last(" not in plan and "Window" not in plan
+
+
 @pytest.mark.parametrize("set_name,strict,sql", [
     ("model_v1", False, training.TRAINING_SET_MODEL_V1_SQL),
     ("model_v2", False, training.TRAINING_SET_MODEL_V2_SQL),
