@@ -9,7 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 1 << 20  # working on a text takes some 25 times its size
+MEMORY_BYTES = 64 << 20
+WORD_OVERHEAD = 160  # bytes that a remembered word takes beside its letters and numbers
 
 
 def chunks(batch: pa.RecordBatch, text_column: int) -> Iterator[pa.RecordBatch]:
@@ -54,23 +56,25 @@ def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
 class WordMemory:
     """A number array per word, worked out once per worker process.
 
-    Holds at most ``limit`` words and starts afresh when it is full.
+    Starts afresh when it holds about ``limit`` bytes.
     """
 
-    def __init__(self, work_out: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], dtype, limit: int = 1_000_000):
+    def __init__(self, work_out: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], dtype, limit: int = MEMORY_BYTES):
         self.work_out, self.dtype, self.limit = work_out, dtype, limit
         self.clear()
 
     def clear(self) -> None:
         self.slots: dict[bytes, int] = {}
         self.values, self.ends = np.zeros(0, self.dtype), np.zeros(1, np.int64)
+        self.letters = 0
 
     def look_up(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """``(values, starts, lengths)`` with a start and length for each word."""
-        if len(self.slots) + len(words) > self.limit:
+        if self.letters + self.values.nbytes + WORD_OVERHEAD * len(self.slots) > self.limit:
             self.clear()
         new = [w for w in words if w not in self.slots]
         if new:
+            self.letters += sum(map(len, new))
             values, lengths = self.work_out(new)
             self.slots.update(zip(new, range(len(self.slots), len(self.slots) + len(new))))
             self.values = np.concatenate((self.values, values.astype(self.dtype, copy=False)))
