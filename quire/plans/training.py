@@ -240,7 +240,7 @@ def rating_feature_frame_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-_VIEW_SQL = {
+VIEW_SQL = {
     "book_features": f"SELECT isbn, created_at AS f, language AS Language, category AS Category "
                      f"FROM ({cleaning.CLEAN_BOOKS_SQL})",
     "user_features": f"SELECT user_id, signup_date AS f, country FROM ({cleaning.CLEAN_USERS_SQL})",
@@ -264,7 +264,7 @@ def training_set_sql(set_name: str, strict: bool = False,
     for i, name in enumerate(FEATURE_SETS[set_name]):
         v = FEATURE_VIEWS[name]
         op = ">" if strict and v.rating_derived else ">="
-        joins.append(f"ASOF LEFT JOIN ({_VIEW_SQL[name]}) v{i} "
+        joins.append(f"ASOF LEFT JOIN ({VIEW_SQL[name]}) v{i} "
                      f"ON s.{v.key} = v{i}.{v.key} AND s.{time_col} {op} v{i}.f")
         for c in v.feature_names:
             cols.append(f"CASE WHEN v{i}.f >= s.{time_col} - INTERVAL {v.ttl_days} DAY "
