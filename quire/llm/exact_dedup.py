@@ -85,13 +85,12 @@ def without_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col:
     Each task first reduces its copies of a text to one, so a text that fills a
     third of the table still sends one row per task.
     """
-    rows = with_possible_repeats(docs.withColumn("_hash", F.xxhash64(normalised(F.col(text_col)))))
-    alone = rows.where(~F.col("_maybe_repeated")).select(*docs.columns)
-    smallest = F.struct(F.col(id_col).isNull(), F.col(id_col))
-    settled = (rows.where("_maybe_repeated")
-               .groupBy(F.sha2(normalised(F.col(text_col)), 256).alias("_sha"))
-               .agg(F.min_by(F.struct(*docs.columns), smallest).alias("_row")).select("_row.*"))
-    return alone.unionByName(settled)
+    packed = docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64(normalised(F.col(text_col))).alias("_hash"))
+    rows = with_possible_repeats(packed)
+    own_id = F.col("doc")[id_col]
+    settled = (rows.where("_maybe_repeated").groupBy(F.sha2(normalised(F.col("doc")[text_col]), 256).alias("sha"))
+               .agg(F.min_by("doc", F.struct(own_id.isNull(), own_id)).alias("doc")))
+    return rows.where("NOT _maybe_repeated").select("doc.*").unionByName(settled.select("doc.*"))
 
 
 def exact_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:

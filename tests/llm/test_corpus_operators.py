@@ -1,7 +1,9 @@
 """Every corpus operator on small texts made up for these tests, odd rows included."""
 
+import hashlib
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -50,6 +52,28 @@ def test_leaks_tolerate_replaced_words(spark, docs):
     assert decontamination.benchmark_leaks(docs.limit(0), benchmark).count() == 0
 
 
+def test_stages_keep_columns_named_like_their_own(spark, docs):
+    names = ["_hash", "_block", "_bitmap", "_maybe_repeated", "_text_digest", "doc", "digest", "sha", "seed"]
+    named = docs.select("doc_id", "text", *[F.concat(F.lit(n), F.col("doc_id")).alias(n) for n in names])
+    items = spark.createDataFrame([(1, " ".join(BASE.split()[20:40]))], "item_id long, text string")
+    for left, gone in ((exact_dedup.without_exact_duplicates(named), {1, 5, 10}), (decontamination.without_leaks(named, items), {0, 1, 2})):
+        rows = left.collect()
+        assert left.columns == named.columns and {r.doc_id for r in rows} == TEXTS.keys() - gone
+        assert all(r[n] == f"{n}{r.doc_id}" for r in rows for n in names)
+
+
+def test_exact_groups_equal_brute_force(spark):
+    draw = random.Random(4)
+    texts = ["".join(draw.choices("ab \t\n\u00a0", k=draw.randint(0, 4))) for _ in range(2000)] + [None]
+    spaced = [re.sub(r"[\x20\x09-\x0D]+", " ", t or "") for t in texts]
+    got = exact_dedup.exact_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len(got) == len(texts)
+    for r in got:
+        text = spaced[r.doc_id]
+        assert (r.keep_id, r.group_size, r.kept) == (spaced.index(text), spaced.count(text), spaced.index(text) == r.doc_id)
+        assert r.text_sha256 == hashlib.sha256(text.encode()).hexdigest()
+
+
 def test_exact_groups(docs):
     got = {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in exact_dedup.exact_groups(docs).collect()}
     assert got == {**{k: (k, 1, True) for k in TEXTS}, 0: (0, 2, True), 1: (0, 2, False), 4: (4, 2, True), 5: (4, 2, False), 6: (6, 2, True), 10: (6, 2, False)}
