@@ -2,7 +2,7 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
-from quire.operators.trailing import trailing_count_mean
+from quire.operators.trailing import trailing_count_mean, trailing_windows
 from quire.plans import cleaning, feature_tables as ft
 from quire.plans.inputs import SourceFrames
 from tests.oracle import assert_same
@@ -97,3 +97,16 @@ def test_synthetic_signups_are_reproducible(spark, odd):
     assert users.groupBy(*users.columns).count().where("count > 1").count() > 0
     assert a.distinct().count() == users.distinct().count()
     assert len(rows_a) == users.count()
+
+
+def test_only_busy_keys_are_swept_in_time_buckets(spark):
+    events = spark.createDataFrame(
+        [(None if k == 4 else k, datetime(2021, 1, 1, tzinfo=timezone.utc) + timedelta(hours=7 * i), None if i % 11 == 0 else i % 10)
+         for k in range(5) for i in range(20 * (k + 1))], "k long, t timestamp, v long").cache()
+    windows = [(3 * 86_400_000_000, "n3", "m3"), (86_400_000_000, "n1", "m1")]
+    wanted = sorted(map(repr, trailing_windows(events, ["k"], "t", "v", windows, bucket_micros=None).collect()))
+    for busy_rows in (0, 50, 1000):
+        out = trailing_windows(events, ["k"], "t", "v", windows, busy_rows=busy_rows)
+        shuffles = out._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+        assert sorted(map(repr, out.collect())) == wanted
+    assert shuffles == 1  # without busy keys the events are shuffled once, and nothing else is

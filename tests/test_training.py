@@ -80,3 +80,17 @@ def test_event_sweep_equals_general_asof(spark, odd):
     fast = training.training_set(src, "model_v4")
     general = training.training_set(src, "model_v4", spine=src.ratings.select(*training.SPINE_COLUMNS))
     assert sorted(map(tuple, fast.collect()), key=repr) == sorted(map(tuple, general.collect()), key=repr)
+
+
+def test_only_busy_keys_are_joined_in_time_buckets(spark):
+    feats = spark.createDataFrame([(k, _d(d), f"{k}-{d}" if d % 4 else None) for k in range(4) for d in range(0, 10 * k, 3)],
+                                  "k long, f timestamp, x string").cache()
+    spine = spark.createDataFrame([(k, _d(d)) for k in range(5) for d in range(35)] + [(None, _d(2)), (1, None)],
+                                  "k long, t timestamp").cache()
+    src = AsOfSource(feats, ("k",), "f", ("x",), ttl_micros=5 * DAY, strict=True)
+    wanted = sorted(map(repr, asof_join(spine, ["k"], "t", [src], bucket_micros=None).collect()))
+    for busy_rows in (0, 40, 1000):
+        out = asof_join(spine, ["k"], "t", [src], busy_rows=busy_rows)
+        shuffles = out._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+        assert sorted(map(repr, out.collect())) == wanted
+    assert shuffles == 1  # without busy keys all rows are shuffled once, and nothing else is
