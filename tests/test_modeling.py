@@ -84,3 +84,17 @@ def test_scoring(spark, sf001):
     n = duck_rows(sf001, "SELECT count(*) FROM lookup_requests")[0][0]
     rows = online.collect()
     assert len(rows) == n and all(r.prediction == r.prediction for r in rows)
+
+
+def test_only_busy_keys_are_lagged_in_time_buckets(spark):
+    from datetime import datetime, timedelta
+    from quire.operators.lags import previous_values
+    df = spark.createDataFrame([(k, datetime(2021, 1, 1) + timedelta(hours=9 * n) if n % 10 else None, f"{k}-{n}")
+                                for k in range(4) for n in range(1 + 15 * k)], "k long, t timestamp, v string").cache()
+    results = []
+    for busy_rows in (0, 20, 1000):
+        out = previous_values(df, ["k"], "t", ["v"], "v", 3, ["p1", "p2", "p3"], busy_rows=busy_rows)
+        shuffles = out._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+        results.append(sorted(map(repr, out.collect())))
+    assert results[0] == results[1] == results[2]
+    assert shuffles == 1  # without busy keys the rows are shuffled once, and nothing else is
