@@ -15,9 +15,7 @@ from quire.plans.serving import materialize
 from quire.session import new_run_dir
 from quire.sources import streams
 from quire.sources.sinks import KeyedTable
-from quire.streaming.decode import decode_ratings
-from quire.streaming.jobs import (STORE_COLUMNS, STORE_SCHEMA, STREAM_PUSH_LATEST_WINDOWS_SQL, LatestWindowPush, conform,
-                                  day_windows, run_available_batches)
+from quire.streaming.jobs import STORE_COLUMNS, STORE_SCHEMA, STREAM_PUSH_LATEST_WINDOWS_SQL, conform, feed_from_stream
 
 
 def feed_from_batch(store: KeyedTable, ratings: DataFrame) -> None:
@@ -25,11 +23,6 @@ def feed_from_batch(store: KeyedTable, ratings: DataFrame) -> None:
     materialize(store, conform(ft.agg_user_features_1d(ratings), STORE_SCHEMA), "rating_timestamp")
 
 
-def feed_from_stream(store: KeyedTable, raw: DataFrame, checkpoint: str) -> None:
-    """Push the closed day windows of the raw rating stream into ``store``."""
-    run_available_batches(day_windows(decode_ratings(raw)), LatestWindowPush(store), checkpoint)
-
-
 def live_and_batch_reader_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after the batch history and then the stream were merged into it."""
     run = new_run_dir(spark, "live_and_batch_reader_store")
