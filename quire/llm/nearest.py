@@ -39,6 +39,7 @@ CALIBRATION_QUERIES = 128
 COLUMN_BLOCK = 16
 CONFIDENCE = 2.1  # standard deviations by which a partial distance must exceed the limit
 PAIRS_AT_ONCE = 1 << 18
+VALUES_AT_ONCE = 1 << 20  # vector entries in one batch of probes
 
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -102,6 +103,26 @@ def _may_be_near(partial: np.ndarray, seen: int, size: int, limits: np.ndarray)
     return partial <= limits * margin
 
 
+def probed_lists(queries: pa.RecordBatch, centres: np.ndarray, sample: np.ndarray, probes: int,
+                 wanted: int) -> Iterator[pa.RecordBatch]:
+    """``(id, vector, limit, list)``: each query once for each of the ``probes`` lists nearest to it.
+
+    A query's vector is repeated for every list, so the rows come in batches of about ``VALUES_AT_ONCE`` entries.
+    """
+    step = max(1, VALUES_AT_ONCE // (probes * centres.shape[1]))
+    for start in range(0, len(queries), step):
+        part = queries.slice(start, step)
+        own = matrix(part.column(1))
+        near = np.argsort(squared_distances(own, centres), axis=1, kind="stable")[:, :probes]
+        limits = np.full(len(own), np.inf)
+        if len(sample) > wanted:  # the sample may hold the query itself, so one more row must be within the limit
+            limits = np.concatenate([np.partition(squared_distances(own[a: a + 64], sample), wanted, axis=1)[:, wanted]
+                                     for a in range(0, len(own), 64)]) * (1 + 1e-9) + 1e-12
+        again = pa.array(np.repeat(np.arange(len(own)), near.shape[1]))
+        yield pa.RecordBatch.from_arrays([*[c.take(again) for c in part.columns], pa.array(limits).take(again),
+                                          pa.array(near.ravel(), pa.int32())], names=["id", "vector", "limit", "list"])
+
+
 def nearest_neighbours(table: DataFrame, is_query: Column, wanted: int = 10, recall: float = 0.98,
                        id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """``(query_id, rank, id, score)``: the nearest rows found for each row where ``is_query``
@@ -129,17 +150,7 @@ def nearest_neighbours(table: DataFrame, is_query: Column, wanted: int = 10, rec
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not len(batch):
-                continue
-            own = matrix(batch.column(1))
-            near = np.argsort(squared_distances(own, centres), axis=1, kind="stable")[:, :probes]
-            limits = np.full(len(own), np.inf)
-            if len(sample) > wanted:  # the sample may hold the query itself, so one more row must be within the limit
-                limits = np.concatenate([np.partition(squared_distances(own[a: a + 64], sample), wanted, axis=1)[:, wanted]
-                                         for a in range(0, len(own), 64)]) * (1 + 1e-9) + 1e-12
-            again = pa.array(np.repeat(np.arange(len(own)), near.shape[1]))
-            yield pa.RecordBatch.from_arrays([*[c.take(again) for c in batch.columns], pa.array(limits).take(again),
-                                              pa.array(near.ravel(), pa.int32())], names=["id", "vector", "limit", "list"])
+            yield from probed_lists(batch, centres, sample, probes, wanted)
 
     def search(rows: pa.Table, queries: pa.Table) -> pa.Table:
         if not len(rows) or not len(queries):
@@ -151,11 +162,14 @@ def nearest_neighbours(table: DataFrame, is_query: Column, wanted: int = 10, rec
         return pa.table({"query_id": query_ids.take(pa.array(q)), "id": ids.take(pa.array(r)), "score": score})
 
     def best(probed: DataFrame) -> DataFrame:
-        found = search_in_tiles(index.select("id", "vector", "list"), probed, "list", search, f"query_id {kind}, id {kind}, score double")
+        found = search_in_tiles(index.select("id", "vector", "list"), probed, "list", search, f"query_id {kind}, id {kind}, score double",
+                                few_keys=True)
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id"))
         return stored(found.withColumn("rank", rank).where(F.col("rank") <= wanted), "neighbours")
 
-    found = best(queries.mapInArrow(probe, f"id {kind}, vector array<double>, limit double, list int"))
+    # There are few queries but many lists for each, so they are dealt over all tasks first.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = best(queries.repartition(tasks, "id").mapInArrow(probe, f"id {kind}, vector array<double>, limit double, list int"))
     complete = found.groupBy(F.col("query_id").alias("id")).count().where(F.col("count") >= min(wanted, n - 1))
     short = stored(queries.join(complete, "id", "left_anti"), "short_queries")
     if not short.isEmpty():  # too few rows in the probed lists: compare these queries with all rows

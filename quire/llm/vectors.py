@@ -36,12 +36,15 @@ def of_each_id(rows: DataFrame) -> DataFrame:
 
 
 def search_in_tiles(rows: DataFrame, queries: DataFrame, key: str, search, schema: str,
-                    rows_per_tile: int = 4096, queries_per_tile: int = 1024) -> DataFrame:
+                    rows_per_tile: int = 4096, queries_per_tile: int = 1024, few_keys: bool = False) -> DataFrame:
     """Compare every query with every row of the same ``key``, tile by tile.
 
     ``search(rows, queries)`` gets two Arrow tables of about the stated sizes at most and
     returns one of ``schema``. A key with many rows or queries becomes many tiles, so no
     task depends on how full a key is. Both sides have an ``id`` that spreads them.
+
+    With ``few_keys`` (some thousand at most) their tile counts are sent to all tasks. A query repeated for
+    many keys packs so well that a join by shuffle would sort all of its copies in one task.
     """
     def parts(side: DataFrame, size: int, name: str) -> DataFrame:
         return side.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / size).alias(name))
@@ -49,6 +52,8 @@ def search_in_tiles(rows: DataFrame, queries: DataFrame, key: str, search, schem
     # Tiles hold few bytes but much work, so they are not merged into fewer tasks by size.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     grid = parts(rows, rows_per_tile, "row_parts").join(parts(queries, queries_per_tile, "query_parts"), key)
+    if few_keys:
+        grid = F.broadcast(grid)
 
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
         tiles = (side.join(grid, key).withColumn(own, F.pmod(F.xxhash64("id"), F.col(f"{own}s")))

@@ -1,6 +1,7 @@
 """Vector operators against brute force, on small vectors made up for these tests."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -128,3 +129,17 @@ def test_intervals_hold_every_similarity(data):
             counted, off = bounds.send(None)
         assert (np.abs(counted - x @ anchor) <= off).all()
         assert off.mean() < 0.2 * np.abs(np.linalg.norm(anchor) * np.linalg.norm(x, axis=1)).mean()
+
+
+def test_probes_of_many_queries_come_in_bounded_batches(monkeypatch):
+    draw = np.random.default_rng(2)
+    vectors, centres = draw.standard_normal((500, 8)), draw.standard_normal((40, 8))
+    queries = pa.RecordBatch.from_arrays([pa.array(range(500)), pa.array(vectors.tolist())], names=["id", "vector"])
+    whole = pa.Table.from_batches(nearest.probed_lists(queries, centres, vectors[:50], 30, 10))
+    monkeypatch.setattr(nearest, "VALUES_AT_ONCE", 2_000)
+    parts = list(nearest.probed_lists(queries, centres, vectors[:50], 30, 10))
+    assert max(len(p) for p in parts) * 8 <= 2_000
+    got = pa.Table.from_batches(parts)
+    assert len(got) == 500 * 30
+    assert got["id"].equals(whole["id"]) and got["list"].equals(whole["list"])
+    assert np.allclose(got["limit"], whole["limit"])
