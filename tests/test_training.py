@@ -75,6 +75,16 @@ def test_requests_point_in_time_features(spark, odd):
                 training.REQUESTS_POINT_IN_TIME_FEATURES_SQL)
 
 
+def test_windows_over_the_same_readers_share_a_sweep(spark, odd):
+    src = SourceFrames(spark, odd)
+    views = [training.FEATURE_VIEWS[v] for v in ("user_agg_rating_features", "agg_user_features_1d")]
+    spine = training.request_spine(src.lookup_requests)
+    together = training.attach_views(spine, "requested_at", views, src)
+    apart = training.attach_views(training.attach_views(spine, "requested_at", views[:1], src), "requested_at", views[1:], src)
+    assert together._jdf.queryExecution().optimizedPlan().toString().count("Generate explode") == 1
+    assert sorted(map(repr, together.collect())) == sorted(map(repr, apart.collect()))
+
+
 def test_event_sweep_equals_general_asof(spark, odd):
     src = SourceFrames(spark, odd)
     fast = training.training_set(src, "model_v4")
