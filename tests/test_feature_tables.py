@@ -1,13 +1,15 @@
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
-from quire.operators.trailing import trailing_count_mean, trailing_windows
+from quire.operators.trailing import trailing_count_mean, trailing_totals, trailing_windows
 from quire.plans import cleaning, feature_tables as ft
 from quire.plans.inputs import SourceFrames
 from tests.oracle import assert_same
 
 D0 = datetime(2021, 3, 1, tzinfo=timezone.utc)
+DAY = 86_400_000_000
 
 
 @pytest.mark.parametrize("bucket", [None, 3_600_000_000, 86_400_000_000])
@@ -110,3 +112,22 @@ def test_only_busy_keys_are_swept_in_time_buckets(spark):
         shuffles = out._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
         assert sorted(map(repr, out.collect())) == wanted
     assert shuffles == 1  # without busy keys the events are shuffled once, and nothing else is
+
+
+def test_events_are_shuffled_before_their_exits_are_added(spark):
+    events = spark.createDataFrame([("a", 1, 5)], "k string, us long, v long").select("k", F.timestamp_micros("us").alias("t"), "v")
+    plan = trailing_windows(events, ["k"], "t", "v", [(10, "n", "m")])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert plan.index("Generate explode") < plan.index("Exchange")
+
+
+def test_rows_are_attached_to_busy_and_other_keys_alike(spark):
+    rows = [(k, i * 7 % 50 * DAY // 10, i % 5) for k, n in (("busy", 40), ("calm", 6), ("unknown", 3)) for i in range(n)]
+    events = spark.createDataFrame(rows, "k string, us long, v long").select("k", F.timestamp_micros("us").alias("t"), "v")
+    names = spark.createDataFrame([("busy", "B"), ("calm", "C"), ("unused", "U")], "k string, name string")
+    wanted = trailing_windows(events, ["k"], "t", "v", [(DAY, "n", "total")], bucket_micros=None).join(names, "k", "left")
+    wanted = sorted(map(repr, wanted.select("k", "t", "v", "name", "n").collect()))
+    later = events.withColumn("extra", F.lit(1))
+    for busy_rows in (0, 10, 1000):
+        out = trailing_totals(later, ["k"], "t", "v", [(DAY, "n", "total")], busy_rows=busy_rows, counted=events, attached=[names])
+        assert sorted(map(repr, out.select("k", "t", "v", "name", "n").collect())) == wanted
