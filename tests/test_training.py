@@ -2,6 +2,7 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
+from pyspark.sql import functions as F
 from quire.operators.asof import AsOfSource, asof_join, join_one_row_views
 from quire.plans import training
 from quire.plans.inputs import SourceFrames
@@ -104,3 +105,20 @@ def test_only_busy_keys_are_joined_in_time_buckets(spark):
         shuffles = out._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
         assert sorted(map(repr, out.collect())) == wanted
     assert shuffles == 1  # without busy keys all rows are shuffled once, and nothing else is
+
+
+def test_busy_keys_are_found_without_computing_the_sources(spark):
+    times = spark.range(60).select((F.col("id") % 2).alias("k"), F.timestamp_micros(F.col("id") * 40_000_000_000).alias("t"))
+    evaluated = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def costly(k):
+        evaluated.add(1)
+        return k
+
+    feats = times.select(costly("k").alias("k"), F.col("t").alias("f"), F.lit(1).alias("x"))
+    wanted = sorted(map(repr, asof_join(times, ["k"], "t", [AsOfSource(feats, ("k",), "f", ("x",))], bucket_micros=None).collect()))
+    before = evaluated.value
+    out = asof_join(times, ["k"], "t", [AsOfSource(feats, ("k",), "f", ("x",), counted=times)], busy_rows=10, plain_spine=times)
+    assert evaluated.value == before
+    assert sorted(map(repr, out.collect())) == wanted
